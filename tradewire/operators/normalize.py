@@ -100,14 +100,16 @@ def fix_xml_of(pieces: Column) -> Column:
     return fixf.fix_xml(fixf.fix_field_array(pieces))
 
 
-def fix_records(parsed: DataFrame, extra: tuple = ()) -> DataFrame:
-    """The ten-column FIX stream (plus ``extra`` columns) of a parsed DataFrame."""
+def fix_records(parsed: DataFrame, extra: tuple = (), with_xml: bool = True) -> DataFrame:
+    """The ten-column FIX stream (plus ``extra`` columns) of a parsed DataFrame.
+    ``with_xml=False`` skips rendering the XML for callers that do not read it."""
+    xml = fix_xml_of(F.col("fix_pieces")) if with_xml else F.lit(None).cast("string")
     return rows_where(
         parsed,
         F.col("outcome") == "FIX",
         F.col("guid").alias("id"),
         *fix_tags(F.col("fix_text")),
-        fix_xml_of(F.col("fix_pieces")).alias("xml_message"),
+        xml.alias("xml_message"),
         F.col("text").alias("raw_message"),
         *extra,
     )
@@ -147,9 +149,11 @@ def xml_records(parsed: DataFrame, extra: tuple = ()) -> DataFrame:
     )
 
 
-def xml_txt_records(parsed: DataFrame, extra: tuple = ()) -> DataFrame:
-    """The XML_TXT stream in one pass: TXT rows carry their XML form, XML rows ''."""
+def xml_txt_records(parsed: DataFrame, extra: tuple = (), with_xml: bool = True) -> DataFrame:
+    """The XML_TXT stream in one pass: TXT rows carry their XML form, XML rows ''.
+    ``with_xml=False`` skips rendering the XML for callers that do not read it."""
     is_txt = F.col("format") == "TXT"
+    txt_xml = stvf.stv_xml(F.col("stv_entries"), F.col("stv_arrays"), F.col("stv_members")) if with_xml else F.lit(None)
     return rows_where(
         parsed,
         F.col("outcome") == "XML_TXT",
@@ -157,9 +161,7 @@ def xml_txt_records(parsed: DataFrame, extra: tuple = ()) -> DataFrame:
         F.col("guid").alias("tradeId"),
         F.col("filename").alias("sourceId"),
         F.when(is_txt, F.lit("RAW")).otherwise(F.lit("XML")).alias("contentType"),
-        F.when(is_txt, stvf.stv_xml(F.col("stv_entries"), F.col("stv_arrays"), F.col("stv_members")))
-        .otherwise(F.lit(""))
-        .alias("xml_message"),
+        F.when(is_txt, txt_xml).otherwise(F.lit("")).cast("string").alias("xml_message"),
         F.col("text").alias("raw_message"),
         F.col("effective_date"),
         F.col("termination_date"),

@@ -1,6 +1,6 @@
 """The input topic: byte records in the broker's layout, and their envelope parts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.functions.text import drop_trailing_empty, utf8_text
@@ -35,13 +35,25 @@ def read_kafka_records(spark: SparkSession, options: dict = None, path: str = No
     return spark.read.schema(KAFKA_SCHEMA).parquet(path)
 
 
+def record_parts(value) -> Column:
+    """The parts of a record value: UTF-8 text split on '::::::', empty parts at
+    the end dropped."""
+    return drop_trailing_empty(F.split(utf8_text(value), RECORD_DELIMITER, -1))
+
+
+def record_guid(value) -> Column:
+    """The guid of a record value, or null when it does not split into four parts."""
+    parts = record_parts(value)
+    return F.when(F.size(parts) == 4, parts[0])
+
+
 def split_envelopes(records: DataFrame) -> DataFrame:
     """Split each record value on '::::::' into guid, filename, type and payload.
 
     Empty parts at the end are dropped first; exactly four parts are accepted.
     Payloads are never gunzipped and the dates are always null.
     """
-    parts = drop_trailing_empty(F.split(utf8_text(F.col("value")), RECORD_DELIMITER, -1))
+    parts = record_parts(F.col("value"))
     df = records.withColumn("_parts", parts).withColumn("ok", F.coalesce(F.size("_parts") == 4, F.lit(False)))
 
     def part(i):
