@@ -25,9 +25,27 @@ def parse_envelopes(envelopes: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict`` a FIX message whose checksum or body length is wrong is a
     dead letter too.
     """
+    return parse_messages(decode_envelopes(envelopes), strict)
+
+
+def decode_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Add the message ``text`` (gunzipped where compressed) and, for rows that
+    cannot be decoded, the stage and reason of the failure."""
     df = envelopes.withColumn("compressed", is_compressed(F.col("type"))).withColumn(
         "text", decoded_text(F.col("type"), F.col("raw_message"))
     )
+    return df.withColumn("decode_stage", F.lit("decode")).withColumn(
+        "decode_reason", decode_failure(F.col("type"), F.col("raw_message"), F.col("text"))
+    )
+
+
+def parse_messages(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Route and parse rows that already carry their message ``text``.
+
+    The input has the envelope columns plus ``text`` (null when the row could
+    not be decoded), ``decode_stage`` and ``decode_reason`` (where and why
+    decoding failed).  Kafka records enter here with their split payload.
+    """
     df = (
         df.withColumn("decoded", F.col("text").isNotNull())
         .withColumn("format", message_format(F.col("type")))
@@ -59,12 +77,12 @@ def parse_envelopes(envelopes: DataFrame, strict: bool = False) -> DataFrame:
             F.lit("wrong checksum or body length"),
         )
     stage = (
-        F.when(~F.col("decoded"), F.lit("decode"))
+        F.when(~F.col("decoded"), F.col("decode_stage"))
         .when((F.col("format") == "FIX") & fix_reason.isNotNull(), F.lit("fix"))
         .when((F.col("format") == "TXT") & F.col("stv_reason").isNotNull(), F.lit("stv"))
     )
     reason = (
-        F.when(~F.col("decoded"), decode_failure(F.col("type"), F.col("raw_message"), F.col("text")))
+        F.when(~F.col("decoded"), F.col("decode_reason"))
         .when(F.col("format") == "FIX", fix_reason)
         .when(F.col("format") == "TXT", F.col("stv_reason"))
     )

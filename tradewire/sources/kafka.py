@@ -64,5 +64,22 @@ def split_envelopes(records: DataFrame) -> DataFrame:
         part(0).alias("guid"), part(1).alias("filename"), part(2).alias("type"), part(3).alias("payload"),
         F.lit(None).cast("string").alias("effective_date"),
         F.lit(None).cast("string").alias("termination_date"),
-        "ok", "key", "timestamp",
+        "ok", "key", "timestamp", *[c for c in records.columns if c.startswith("_")],
+    )
+
+
+def records_as_messages(records: DataFrame) -> DataFrame:
+    """Topic records as messages ready for normalization: the split payload is
+    the message text (never gunzipped), dates are null, the broker time is the
+    arrival time.  Records that do not split into four parts carry the stage
+    'split' and their value bytes, for the dead letters."""
+    split = split_envelopes(records.withColumn("_value", F.col("value")))
+    return split.select(
+        "guid", "filename", "type", F.col("_value").alias("raw_message"), "effective_date", "termination_date",
+        F.col("timestamp").alias("received_at"), F.lit(None).cast("int").alias("path"),
+        F.coalesce(F.col("type").startswith("COMP_"), F.lit(False)).alias("compressed"),
+        F.col("payload").alias("text"),
+        F.lit("split").alias("decode_stage"),
+        F.when(~F.col("ok"), F.lit("record does not split into exactly four parts")).alias("decode_reason"),
+        "topic", "partition", "offset", "timestamp",
     )

@@ -28,7 +28,7 @@ def read_envelopes(spark: SparkSession, path: str, streaming: bool = False, max_
 def read_bare_text(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Payloads that arrive as files without an envelope: one whole file per message."""
     reader = spark.readStream if streaming else spark.read
-    return reader.schema(BARE_TEXT_SCHEMA).option("wholetext", True).text(folder)
+    return reader.schema(BARE_TEXT_SCHEMA).text(folder, wholetext=True)
 
 
 def wrap_text_messages(bare: DataFrame, message_type: str, received_at: Column = None, path: Column = None) -> DataFrame:
