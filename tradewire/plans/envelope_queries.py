@@ -12,6 +12,63 @@ from tradewire.sources.landing import union_paths as combine_paths
 
 EXPECTED_TYPES = ["FIX", "TXT", "XML", "COMP_FIX", "COMP_TXT", "COMP_XML"]
 
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the queries below return, independently of the Spark code.
+_FORMAT_SQL = r"""CASE WHEN type IS NULL THEN NULL
+     WHEN regexp_replace(type, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') LIKE '%FIX' THEN 'FIX'
+     WHEN regexp_replace(type, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') LIKE '%TXT' THEN 'TXT'
+     ELSE 'XML' END"""
+
+READ_ENVELOPES_SQL = "SELECT * FROM envelopes"
+
+ROUTE_BY_TYPE_SQL = f"""
+SELECT guid, type, received_at, path, format,
+       CASE WHEN format = 'FIX' THEN 'FIX' WHEN format IS NOT NULL THEN 'XML_TXT' END AS stream
+FROM (SELECT guid, type, received_at, path, {_FORMAT_SQL} AS format FROM envelopes)
+"""
+
+MESSAGE_MIX_BY_PATH_SQL = f"""
+SELECT path, {_FORMAT_SQL} AS format, coalesce(starts_with(type, 'COMP_'), false) AS compressed,
+       count(*) AS messages, sum(coalesce(octet_length(raw_message), 0)) AS stored_bytes
+FROM envelopes GROUP BY ALL
+"""
+
+UNEXPECTED_TYPES_SQL = f"""
+SELECT type, count(*) AS rows, {_FORMAT_SQL} AS format,
+       CASE WHEN type IS NULL THEN NULL WHEN {_FORMAT_SQL} = 'FIX' THEN 'FIX' ELSE 'XML_TXT' END AS stream,
+       coalesce(starts_with(type, 'COMP_'), false) AS compressed
+FROM envelopes
+WHERE type IS NULL OR type NOT IN ('FIX', 'TXT', 'XML', 'COMP_FIX', 'COMP_TXT', 'COMP_XML')
+GROUP BY type
+"""
+
+ENVELOPE_DATE_QUALITY_SQL = r"""
+WITH d AS (
+  SELECT guid, received_at, effective_date AS e, termination_date AS t,
+         CASE WHEN regexp_full_match(effective_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(effective_date, '%Y-%m-%d')::DATE END AS effective,
+         CASE WHEN regexp_full_match(termination_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(termination_date, '%Y-%m-%d')::DATE END AS termination
+  FROM envelopes)
+SELECT guid, received_at, effective, termination,
+       CASE WHEN e IS NULL OR e = '' OR t IS NULL OR t = '' THEN 'missing'
+            WHEN effective IS NULL OR termination IS NULL THEN 'unparseable'
+            WHEN termination < effective THEN 'reversed' END AS problem
+FROM d
+"""
+
+DUPLICATE_GUID_REPORT_SQL = """
+SELECT guid, count(*) AS copies,
+       count(*) - count(DISTINCT (guid, filename, type, raw_message, effective_date, termination_date, received_at, path))
+         AS exact_copies,
+       count(DISTINCT raw_message) AS payloads, count(DISTINCT path) AS paths,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM envelopes WHERE guid IS NOT NULL
+GROUP BY guid HAVING count(*) >= 2
+"""
+
+UNION_PATHS_SQL = "SELECT * FROM envelopes WHERE path BETWEEN 1 AND 6"
+
 
 def read_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing table as declared: every row unchanged, payload bytes undecoded."""

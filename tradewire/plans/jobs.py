@@ -21,6 +21,15 @@ from tradewire.sources.landing import read_bare_text, read_envelopes, union_path
 from tradewire.streaming import ingest as streaming
 
 
+# Reference SQL (DuckDB dialect): messages per path and arrival minute, over
+# every landed row.
+THROUGHPUT_BY_WINDOW_SQL = """
+SELECT time_bucket(INTERVAL 1 minute, received_at) AS window_start, path,
+       count(*) AS messages, count(*) / 60.0 AS per_second
+FROM envelopes GROUP BY ALL
+"""
+
+
 def ingest_landing_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalize the landed envelopes into the FIX, XML_TXT and dead-letter
     tables; returns each input row's outcome."""

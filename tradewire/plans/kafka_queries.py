@@ -7,6 +7,10 @@ from tradewire.plans.tables import kafka_records
 from tradewire.sources import kafka
 
 
+# Reference SQL (DuckDB dialect): the topic's records, unchanged.
+READ_KAFKA_RECORDS_SQL = "SELECT * FROM kafka_records"
+
+
 def read_kafka_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic's records in the broker's seven-column layout, unchanged."""
     return kafka_records(spark, tables_dir)

@@ -21,6 +21,73 @@ GROUP BY tag75, tag49
 """
 
 
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the queries below return, independently of the Spark code.
+READ_ARCHIVE_FIX_SQL = """
+SELECT file_name, line_no,
+       nullif(p[1], 'null') AS id, nullif(p[2], 'null') AS tag35, nullif(p[3], 'null') AS tag49,
+       nullif(p[4], 'null') AS tag52, nullif(p[5], 'null') AS tag60, nullif(p[6], 'null') AS tag75,
+       nullif(p[7], 'null') AS tag600, nullif(p[8], 'null') AS tag609, nullif(p[9], 'null') AS raw
+FROM (SELECT file_name, line_no, string_split(line, ',') AS p FROM archive_lines
+      WHERE stream = 'HIVE_FIX' AND line <> '')
+"""
+
+READ_ARCHIVE_XMLTXT_SQL = """
+SELECT file_name, line_no,
+       nullif(p[1], 'null') AS id, nullif(p[2], 'null') AS sourceId, nullif(p[3], 'null') AS contentType,
+       nullif(p[4], 'null') AS tradeId, nullif(p[5], 'null') AS raw
+FROM (SELECT file_name, line_no, string_split(line, ',') AS p FROM archive_lines
+      WHERE stream = 'HIVE_XMLTXT' AND line <> '')
+"""
+
+ARCHIVE_SHIFTED_LINES_SQL = """
+SELECT stream, file_name, line_no, len(string_split(line, ',')) AS fields, line
+FROM archive_lines
+WHERE line <> '' AND (
+  (stream = 'HIVE_FIX' AND len(string_split(line, ',')) NOT IN (8, 9))
+  OR (stream = 'HIVE_XMLTXT' AND len(string_split(line, ',')) NOT IN (4, 5)))
+"""
+
+ARCHIVE_COUNTS_FROM_LINES_SQL = """
+SELECT tag75, tag49, count(*) AS rows, count(DISTINCT id) AS ids
+FROM (SELECT nullif(p[1], 'null') AS id, nullif(p[3], 'null') AS tag49, nullif(p[6], 'null') AS tag75
+      FROM (SELECT string_split(line, ',') AS p FROM archive_lines WHERE stream = 'HIVE_FIX' AND line <> ''))
+GROUP BY tag75, tag49
+"""
+
+INDEX_DUPLICATE_DOCS_SQL = """
+SELECT index_name, doc_id, count(*) AS copies, count(DISTINCT doc) AS docs,
+       min(indexed_at) AS first_indexed, max(indexed_at) AS last_indexed
+FROM index_snapshot GROUP BY index_name, doc_id HAVING count(*) >= 2
+"""
+
+_CURRENT_DOCS_SQL = """
+SELECT index_name, doc_id, doc FROM (
+  SELECT *, row_number() OVER (PARTITION BY index_name, doc_id ORDER BY indexed_at DESC, doc DESC) AS rn
+  FROM index_snapshot) WHERE rn = 1
+"""
+
+SEARCH_INDEX_HITS_SQL = f"""
+WITH cur AS ({_CURRENT_DOCS_SQL}),
+obj AS (SELECT doc_id, doc FROM cur WHERE index_name = 'fix' AND json_valid(doc) AND json_type(doc) = 'OBJECT'),
+f AS (SELECT doc_id, json_extract_string(doc, '$.tag49') AS tag49, json_extract_string(doc, '$.tag35') AS tag35,
+             json_extract_string(doc, '$.tag52') AS tag52, json_extract_string(doc, '$.tag600') AS tag600 FROM obj)
+SELECT row_number() OVER (ORDER BY tag52 DESC NULLS LAST, doc_id ASC) AS rank, doc_id, tag35, tag52, tag600
+FROM f WHERE tag49 = 'FXDESK01'
+ORDER BY tag52 DESC NULLS LAST, doc_id ASC LIMIT 100
+"""
+
+SEARCH_INDEX_FACETS_SQL = f"""
+WITH cur AS ({_CURRENT_DOCS_SQL})
+SELECT index_name,
+       CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT' THEN
+            CASE index_name WHEN 'fix' THEN json_extract_string(doc, '$.tag35')
+                            WHEN 'xml_txt' THEN json_extract_string(doc, '$.contentType') END END AS facet_value,
+       count(*) AS docs
+FROM cur GROUP BY ALL
+"""
+
+
 def republish_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text to republish for each record: its XML form, or the raw text."""
     return payloads(parsed_envelopes(spark, tables_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradewire.schemas import BARE_TEXT_SCHEMA, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from tradewire.session import stream_path
-from tradewire.functions.text import sha256_hex
+from tradewire.functions.text import sha256_hex, utf8_text
 
 
 def read_envelopes(spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int = 16) -> DataFrame:
@@ -26,9 +26,16 @@ def read_envelopes(spark: SparkSession, path: str, streaming: bool = False, max_
 
 
 def read_bare_text(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Payloads that arrive as files without an envelope: one whole file per message."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(BARE_TEXT_SCHEMA).text(folder, wholetext=True)
+    """Payloads that arrive as files without an envelope: one whole file per message.
+
+    The batch read lists whole files on the executors with ``binaryFiles``,
+    which, unlike the DataFrame file sources, also returns zero-byte files:
+    an empty file is an empty message, not a missing one.  The streaming read
+    uses the text file stream (which skips zero-byte files)."""
+    if streaming:
+        return spark.readStream.schema(BARE_TEXT_SCHEMA).text(folder, wholetext=True)
+    files = spark.createDataFrame(spark.sparkContext.binaryFiles(folder), "path string, content binary")
+    return files.select(utf8_text(F.col("content")).alias("value"))
 
 
 def wrap_text_messages(bare: DataFrame, message_type: str, received_at: Column = None, path: Column = None) -> DataFrame:
