@@ -230,3 +230,24 @@ def test_fix_timestamps(spark):
     base = datetime.datetime(2026, 3, 2, 9, 30)
     assert got[:3] == [base, base.replace(microsecond=125000), base.replace(microsecond=123450)]
     assert got[3:] == [None, None, None]
+
+
+def test_repeating_groups_and_dictionary(spark):
+    from tradewire.functions import fix as fixf
+    from tradewire.functions import fix_dictionary as fixd
+
+    msg = (
+        "8=FIX.4.4\x019=5\x0135=AE\x0149=S\x0156=T\x0134=1\x0152=20260302-09:30:00\x01555=2\x01600=A\x01609=X"
+        "\x01624=1\x01600=B\x01624=2\x0158=note\x0110=000"
+    )
+    p = parse_envelopes(env(spark, [("G1", None, "FIX", msg)]))
+    fields = p.select(fixf.fix_field_array(F.col("fix_pieces")).alias("fields"))
+    groups = fields.select(F.inline(fixd.group_instances(F.col("fields")))).collect()
+    legs = [[(f["tag"], f["value"]) for f in g["fields"]] for g in groups if g["group"] == "legs"]
+    assert legs == [[("600", "A"), ("609", "X"), ("624", "1")], [("600", "B"), ("624", "2")]]
+    row = fields.select(
+        fixd.missing_required(F.transform("fields", lambda f: f["tag"]), F.lit("AE")).alias("missing"),
+        fixd.group_count_errors(F.col("fields")).alias("errors"),
+    ).first()
+    assert set(row["missing"]) == {"571", "17", "55", "32", "31", "75", "60", "552"}
+    assert row["errors"] == []

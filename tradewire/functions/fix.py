@@ -5,8 +5,11 @@ Everything here is a JVM-side expression over one row: messages are parsed in
 place, never exploded and regrouped, so parsing adds no shuffle.
 """
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +28,11 @@ HEADER_TAGS = [
 TRAILER_TAGS = ["10", "89", "93"]
 
 
+# The UDFs of this module travel to the Python workers by value, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def fix_body(text) -> Column:
     """The message without one optional final SOH."""
     t = col_of(text)

@@ -4,12 +4,18 @@ The UDF is Arrow-batched.  Callers mask its argument (``gunzip_text(when(c, b))`
 because Spark evaluates a UDF even on rows that a surrounding ``when`` skips.
 """
 
+import sys
 import zlib
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The UDFs of this module travel to the Python workers by value, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _gunzip_one(b):
     if b is None:

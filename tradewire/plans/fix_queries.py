@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewire.functions import fix as fixf
+from tradewire.functions import fix_dictionary as fixd
 from tradewire.operators.normalize import fix_records, fix_tags, rows_where
 from tradewire.plans.tables import parsed_envelopes
 from tradewire.schemas import FIX_RECORD_COLUMNS
@@ -214,3 +215,37 @@ def top_senders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     # The window runs over the k rows left after the limit.
     rank = F.row_number().over(Window.orderBy(F.col("messages").desc(), F.col("tag49").asc()))
     return top.select(rank.alias("rank"), "tag49", "messages")
+
+
+def _field_messages(parsed: DataFrame) -> DataFrame:
+    return rows_where(
+        parsed, good_fix(), F.col("guid").alias("id"), F.col("received_at"),
+        fixf.fix_field_array(F.col("fix_pieces")).alias("fields"),
+    )
+
+
+def fix_dictionary_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each good FIX message checked against a FIX 4.4 dictionary subset:
+    required header, body (per MsgType) and trailer fields that are missing,
+    fields whose value does not fit the field's type, and repeating groups
+    whose NumInGroup does not match the instances present."""
+    msgs = _field_messages(parsed_envelopes(spark, tables_dir))
+    msgs = msgs.withColumn("tags", F.transform("fields", lambda f: f["tag"])).withColumn(
+        "msg_type", F.try_element_at(F.filter("fields", lambda f: f["tag"] == "35"), F.lit(1))["value"]
+    )
+    checked = msgs.select(
+        "id", "received_at", "msg_type",
+        fixd.missing_required(F.col("tags"), F.col("msg_type")).alias("missing_fields"),
+        F.array_distinct(fixd.badly_typed(F.col("fields"))).alias("bad_types"),
+        fixd.group_count_errors(F.col("fields")).alias("group_errors"),
+    )
+    valid = (F.size("missing_fields") == 0) & (F.size("bad_types") == 0) & (F.size("group_errors") == 0)
+    return checked.withColumn("valid", valid)
+
+
+def fix_repeating_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeating groups (legs, related symbols, parties, allocations, sides) of
+    every good FIX message as nested records: one row per group instance, with
+    the group's declared count and the instance's fields in wire order."""
+    msgs = _field_messages(parsed_envelopes(spark, tables_dir))
+    return msgs.select("id", "received_at", F.inline(fixd.group_instances(F.col("fields"))))
