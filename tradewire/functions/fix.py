@@ -125,6 +125,32 @@ def fix_xml(fields) -> Column:
     return F.concat(F.lit("<message>"), section("header"), section("body"), section("trailer"), F.lit("</message>"))
 
 
+def _tags_alternation(tags) -> str:
+    return "(?:" + "|".join(tags) + ")"
+
+
+def fix_xml_from_text(text) -> Column:
+    """The same XML as ``fix_xml``, built with three linear regular-expression
+    passes over the escaped message instead of a lambda per field: one pass
+    keeps the header fields, one the trailer fields, one the rest, and a
+    final replace turns each ``<SOH>tag=value`` into a field element."""
+    framed = F.concat(F.lit(SOH), xml_escape_text(fix_body(text)))
+    header = _tags_alternation(HEADER_TAGS)
+    trailer = _tags_alternation(TRAILER_TAGS)
+    either = _tags_alternation(HEADER_TAGS + TRAILER_TAGS)
+    keep_header = F.regexp_replace(framed, f"{SOH}(?!{header}=)[^{SOH}]*", "")
+    keep_trailer = F.regexp_replace(framed, f"{SOH}(?!{trailer}=)[^{SOH}]*", "")
+    keep_body = F.regexp_replace(framed, f"{SOH}{either}=[^{SOH}]*", "")
+
+    def elements(kept):
+        return F.regexp_replace(kept, f"{SOH}([0-9]+)=([^{SOH}]*)", '<field tag="$1">$2</field>')
+
+    return F.concat(
+        F.lit("<message><header>"), elements(keep_header), F.lit("</header><body>"), elements(keep_body),
+        F.lit("</body><trailer>"), elements(keep_trailer), F.lit("</trailer></message>"),
+    )
+
+
 def _checksum_and_length(text: pd.Series) -> pd.DataFrame:
     """Per message: is the final tag-10 value the byte sum mod 256, and does tag 9
     give the byte count of the body?  Null for null input."""

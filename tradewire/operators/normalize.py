@@ -114,14 +114,14 @@ def fix_tags(text: Column, occurrence: str = "first") -> list:
     return [fixf.fix_tag_value(text, t, occurrence).alias(f"tag{t}") for t in INDEXED_FIX_TAGS]
 
 
-def fix_xml_of(pieces: Column) -> Column:
-    return fixf.fix_xml(fixf.fix_field_array(pieces))
+def fix_xml_of(fix_text: Column) -> Column:
+    return fixf.fix_xml_from_text(fix_text)
 
 
 def fix_records(parsed: DataFrame, extra: tuple = (), with_xml: bool = True) -> DataFrame:
     """The ten-column FIX stream (plus ``extra`` columns) of a parsed DataFrame.
     ``with_xml=False`` skips rendering the XML for callers that do not read it."""
-    xml = fix_xml_of(F.col("fix_pieces")) if with_xml else F.lit(None).cast("string")
+    xml = fix_xml_of(F.col("fix_text")) if with_xml else F.lit(None).cast("string")
     return rows_where(
         parsed,
         F.col("outcome") == "FIX",
@@ -137,7 +137,7 @@ def txt_records(parsed: DataFrame, extra: tuple = ()) -> DataFrame:
     """XML_TXT records of converted text messages: contentType 'RAW'."""
     return rows_where(
         parsed,
-        (F.col("outcome") == "XML_TXT") & (F.col("format") == "TXT"),
+        F.col("decoded") & (F.col("format") == "TXT") & F.col("stv_reason").isNull(),
         F.col("guid").alias("id"),
         F.col("guid").alias("tradeId"),
         F.col("filename").alias("sourceId"),
@@ -154,7 +154,7 @@ def xml_records(parsed: DataFrame, extra: tuple = ()) -> DataFrame:
     """XML_TXT records of XML messages: the payload passes through unparsed."""
     return rows_where(
         parsed,
-        (F.col("outcome") == "XML_TXT") & (F.col("format") == "XML"),
+        F.col("decoded") & (F.col("format") == "XML"),
         F.col("guid").alias("id"),
         F.col("guid").alias("tradeId"),
         F.col("filename").alias("sourceId"),

@@ -14,10 +14,10 @@ def republish_value(xml_message: Column, raw_message: Column) -> Column:
     return F.when(blank, raw_message).otherwise(xml_message)
 
 
-def record_xml(parsed_cols=None) -> Column:
+def record_xml() -> Column:
     """The xml_message of a normalized record, whatever its stream."""
     return (
-        F.when(F.col("format") == "FIX", fix_xml_of(F.col("fix_pieces")))
+        F.when(F.col("format") == "FIX", fix_xml_of(F.col("fix_text")))
         .when(F.col("format") == "TXT", stvf.stv_xml(F.col("stv_entries"), F.col("stv_arrays"), F.col("stv_members")))
         .otherwise(F.lit(""))
     )

@@ -37,7 +37,7 @@ def normalized_batch(parsed: DataFrame, with_xml: bool = True, keep: tuple = ())
     is_txt = F.col("format") == "TXT"
     fix = F.struct(
         F.col("guid").alias("id"), *fix_tags(F.col("fix_text")),
-        (fix_xml_of(F.col("fix_pieces")) if with_xml else F.lit(None).cast("string")).alias("xml_message"),
+        (fix_xml_of(F.col("fix_text")) if with_xml else F.lit(None).cast("string")).alias("xml_message"),
         F.col("text").alias("raw_message"),
     )
     txt_xml = stvf.stv_xml(F.col("stv_entries"), F.col("stv_arrays"), F.col("stv_members")) if with_xml else F.lit(None)

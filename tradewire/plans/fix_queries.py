@@ -71,7 +71,7 @@ def fix_to_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = parsed_envelopes(spark, tables_dir)
     return rows_where(
         p, good_fix(), F.col("guid").alias("id"), F.col("received_at"),
-        fixf.fix_xml(fixf.fix_field_array(F.col("fix_pieces"))).alias("xml_message"),
+        fixf.fix_xml_from_text(F.col("fix_text")).alias("xml_message"),
     )
 
 

@@ -98,27 +98,24 @@ def stv_key_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keys used across convertible text messages, by kind: in how many
     message rows, on how many lines, and how often without a value.
 
-    Each message first folds its own lines into one entry per distinct key, so
-    the shuffle carries keys with counts rather than every line."""
+    Each message emits, in one linear pass over its own lines, one marker per
+    distinct key (counting the message) and one per line (counting lines and
+    null values); a single group-by with map-side partial sums adds them up."""
     msgs = _messages(parsed_envelopes(spark, tables_dir), accepted_txt(), "stv_entries")
 
     def key(e):
         return F.struct(e["kind"].alias("kind"), e["name"].alias("name"), e["member"].alias("member"))
 
-    keys = F.array_distinct(F.transform("stv_entries", key))
-    per_msg = F.transform(
-        keys,
-        lambda k: F.struct(
-            k.alias("k"),
-            F.size(F.filter("stv_entries", lambda e: key(e).eqNullSafe(k))).alias("lines"),
-            F.size(F.filter("stv_entries", lambda e: key(e).eqNullSafe(k) & e["value"].isNull())).alias("nulls"),
-        ),
-    )
-    rows = msgs.select(F.inline(per_msg))
-    return rows.groupBy(F.col("k.kind").alias("kind"), F.col("k.name").alias("name"), F.col("k.member").alias("member")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum("lines").cast("long").alias("lines"),
-        F.sum("nulls").cast("long").alias("null_values"),
+    def mark(k, message, line, null):
+        return F.struct(k.alias("k"), F.lit(message).alias("m"), F.lit(line).alias("l"), null.alias("n"))
+
+    per_message = F.transform(F.array_distinct(F.transform("stv_entries", key)), lambda k: mark(k, 1, 0, F.lit(0)))
+    per_line = F.transform("stv_entries", lambda e: mark(key(e), 0, 1, e["value"].isNull().cast("int")))
+    marks = msgs.select(F.inline(F.concat(per_message, per_line)))
+    return marks.groupBy(F.col("k.kind").alias("kind"), F.col("k.name").alias("name"), F.col("k.member").alias("member")).agg(
+        F.sum("m").cast("long").alias("messages"),
+        F.sum("l").cast("long").alias("lines"),
+        F.sum("n").cast("long").alias("null_values"),
     )
 
 
