@@ -143,3 +143,33 @@ def test_republish_values(spark, tables):
     non_fix = Counter((x["id"], x["value"]) for x in got if not x["value"].startswith("<message><header>"))
     assert non_fix == want
     assert sum(1 for x in got if x["value"].startswith("<message><header>")) == len(good_fix(rows))
+
+
+def test_outcomes_by_source_file(spark, tables):
+    folder, rows = tables
+    want = Counter()
+    for r in rows:
+        want[(r["filename"], model.outcome(r["type"], r["raw_message"])[0])] += 1
+    got = Counter()
+    for r in env_q.outcomes_by_source_file(spark, folder).collect():
+        for kind, col in (("FIX", "fix_rows"), ("XML_TXT", "xml_txt_rows"), ("DEAD", "dead_rows")):
+            if r[col]:
+                got[(r["filename"], kind)] += r[col]
+        assert r["envelopes"] == r["fix_rows"] + r["xml_txt_rows"] + r["dead_rows"]
+    assert got == want
+
+
+def test_fix_integrity_by_sender(spark, tables):
+    folder, rows = tables
+    want = Counter()
+    for r in good_fix(rows):
+        sender = model.fix_tags(r["text"])[1]
+        checksum, length = model.fix_checks(r["text"])
+        want[(sender, "messages")] += 1
+        want[(sender, "bad_checksum")] += int(not checksum)
+        want[(sender, "bad_length")] += int(not length)
+    got = Counter()
+    for r in fix_q.fix_integrity_by_sender(spark, folder).collect():
+        for col in ("messages", "bad_checksum", "bad_length"):
+            got[(r["tag49"], col)] += r[col]
+    assert +got == +want

@@ -224,3 +224,17 @@ def path_sources(spark: SparkSession, tables_dir: str) -> dict:
 def union_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six input paths combined into one envelope stream tagged by path."""
     return combine_paths(path_sources(spark, tables_dir))
+
+
+def outcomes_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file name: envelopes landed, and how many became FIX records,
+    XML_TXT records or dead letters, to find the batch files that break.  One
+    end-of-day file can carry a large share of the feed; the aggregation is
+    partial on the map side, so that file's rows never meet in one task."""
+    p = parsed_envelopes(spark, tables_dir)
+    return p.select("filename", "outcome").groupBy("filename").agg(
+        F.count(F.lit(1)).alias("envelopes"),
+        F.count(F.when(F.col("outcome") == "FIX", 1)).alias("fix_rows"),
+        F.count(F.when(F.col("outcome") == "XML_TXT", 1)).alias("xml_txt_rows"),
+        F.count(F.when(F.col("outcome") == "DEAD", 1)).alias("dead_rows"),
+    )

@@ -249,3 +249,19 @@ def fix_repeating_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     the group's declared count and the instance's fields in wire order."""
     msgs = _field_messages(parsed_envelopes(spark, tables_dir))
     return msgs.select("id", "received_at", F.inline(fixd.group_instances(F.col("fields"))))
+
+
+def fix_integrity_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender of well-formed FIX messages: messages, and how many carry a
+    wrong checksum or a wrong declared body length (counterparties whose
+    engines need attention)."""
+    p = parsed_envelopes(spark, tables_dir)
+    rows = rows_where(
+        p, good_fix(), fixf.fix_tag_value(F.col("fix_text"), "49").alias("tag49"), F.col("fix_text"),
+    )
+    checks = rows.withColumn("c", fixf.fix_checksum_length(F.col("fix_text")))
+    return checks.groupBy("tag49").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(~F.col("c.checksum_ok"), 1)).alias("bad_checksum"),
+        F.count(F.when(~F.col("c.length_ok"), 1)).alias("bad_length"),
+    )
