@@ -251,3 +251,16 @@ def test_repeating_groups_and_dictionary(spark):
     ).first()
     assert set(row["missing"]) == {"571", "17", "55", "32", "31", "75", "60", "552"}
     assert row["errors"] == []
+
+
+def test_ranking_splits_a_hot_group(spark):
+    hot = spark.range(5000).select(F.lit("HOT").alias("id"), (F.col("id") * 7 % 5000).alias("t"))
+    cold = spark.range(300).select(F.concat(F.lit("C"), (F.col("id") % 30).cast("string")).alias("id"), F.col("id").alias("t"))
+    ranked = archive.rank_within_groups(hot.unionByName(cold), ["id"], ["t"], partitions=8).collect()
+    hot_ranks = sorted((r["t"], r["rank"]) for r in ranked if r["id"] == "HOT")
+    assert hot_ranks == [(t, t + 1) for t in range(5000)]
+    by_id = {}
+    for r in ranked:
+        if r["id"] != "HOT":
+            by_id.setdefault(r["id"], []).append((r["t"], r["rank"]))
+    assert all(sorted(v) == [(t, i + 1) for i, (t, _) in enumerate(sorted(v))] for v in by_id.values())

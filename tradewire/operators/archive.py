@@ -45,16 +45,36 @@ def raw_copies(fix: DataFrame, xml_txt: DataFrame) -> DataFrame:
     return f.unionByName(x)
 
 
+def rank_within_groups(df: DataFrame, keys: list, order: list, partitions: int = None) -> DataFrame:
+    """Add ``rank``: 1-based position of each row within its ``keys`` group in
+    ``order``, computed without gathering a group into one task.
+
+    Rows are range-partitioned on keys and order, so a hot group is cut into
+    consecutive slices over several partitions.  Each slice is numbered
+    locally; a small table with one count per (partition, group) gives every
+    slice the number of rows of its group in earlier partitions, which is
+    added to the local number."""
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    sliced = df.repartitionByRange(n, *keys, *order).withColumn("_slice", F.spark_partition_id())
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order)))
+    counts = local.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_slice", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = local.join(offsets, ["_slice", *keys])
+    return ranked.withColumn("rank", F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset")
+
+
 def number_raw_copies(copies: DataFrame, existing: DataFrame) -> DataFrame:
     """Name each new copy after the copies already stored for its (stream, id).
 
     With k stored copies, the new ones, ordered by received_at then content,
     get t = k, k+1, ...; the name is the id for t = 0 and ``id(t-1)`` after.
-    The stored side is reduced to one count per key before the join, so only
-    keys shuffle, and the numbering window runs per (stream, id)."""
+    The stored side is reduced to one count per key before the join, and the
+    numbering is distributed (``rank_within_groups``), so an id with a very
+    large number of copies is not numbered in a single task."""
     stored = existing.groupBy("stream", "id").agg(F.count(F.lit(1)).alias("k"))
-    joined = copies.join(stored, ["stream", "id"], "left").withColumn("k", F.coalesce("k", F.lit(0)))
-    order = Window.partitionBy("stream", "id").orderBy("received_at", "content")
-    t = F.col("k") + F.row_number().over(order) - 1
+    ranked = rank_within_groups(copies, ["stream", "id"], ["received_at", "content"])
+    joined = ranked.join(stored, ["stream", "id"], "left").withColumn("k", F.coalesce("k", F.lit(0)))
+    t = F.col("k") + F.col("rank") - 1
     name = F.when(t == 0, F.col("id")).otherwise(F.concat(F.col("id"), F.lit("("), (t - 1).cast("string"), F.lit(")")))
     return joined.select("stream", "id", name.alias("name"), "content", "received_at")
