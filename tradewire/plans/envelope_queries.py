@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tradewire.operators import decode
 from tradewire.operators.normalize import dead_letter_rows, rows_where
-from tradewire.plans.tables import envelopes, parsed_envelopes, spread
+from tradewire.plans.tables import envelopes, parsed_envelopes, spread, table
 from tradewire.schemas import DEAD_LETTER_COLUMNS, ENVELOPE_COLUMNS
 from tradewire.sources.landing import union_paths as combine_paths
+from tradewire.sources.landing import wrap_text_messages as wrap
 
 EXPECTED_TYPES = ["FIX", "TXT", "XML", "COMP_FIX", "COMP_TXT", "COMP_XML"]
 
@@ -238,3 +239,9 @@ def outcomes_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("outcome") == "XML_TXT", 1)).alias("xml_txt_rows"),
         F.count(F.when(F.col("outcome") == "DEAD", 1)).alias("dead_rows"),
     )
+
+
+def wrap_text_messages(spark: SparkSession, tables_dir: str, message_type: str = "XML") -> DataFrame:
+    """Bare payloads given an envelope: SHA-256 guid of the text as stored, the
+    caller's type, and the read time as arrival time."""
+    return wrap(table(spark, tables_dir, "bare_messages"), message_type)

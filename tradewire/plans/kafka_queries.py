@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewire.plans.tables import kafka_records
+from tradewire.plans.tables import kafka_records, table_path
+from tradewire.session import run_dir
+from tradewire.streaming.ingest import land_stream
 from tradewire.sources import kafka
 
 
@@ -12,8 +14,13 @@ READ_KAFKA_RECORDS_SQL = "SELECT * FROM kafka_records"
 
 
 def read_kafka_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic's records in the broker's seven-column layout, unchanged."""
-    return kafka_records(spark, tables_dir)
+    """Consume the topic from the earliest offset into a landed table, saving
+    the consumed offsets in the stream's checkpoint so a restart resumes where
+    it stopped; returns the records, unchanged, in the broker's layout."""
+    work = run_dir(spark, "read_kafka_records")
+    records = kafka.read_kafka_records(spark, path=table_path(tables_dir, "kafka_records"), streaming=True)
+    land_stream(records, f"{work}/records", f"{work}/_checkpoint")
+    return spark.read.parquet(f"{work}/records").drop("batch_id")
 
 
 def split_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
