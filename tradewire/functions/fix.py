@@ -5,14 +5,8 @@ Everything here is a JVM-side expression over one row: messages are parsed in
 place, never exploded and regrouped, so parsing adds no shuffle.
 """
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tradewire.functions.text import col_of, xml_escape_text
 
@@ -28,10 +22,6 @@ HEADER_TAGS = [
 TRAILER_TAGS = ["10", "89", "93"]
 
 
-# The UDFs of this module travel to the Python workers by value, so executors
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def fix_body(text) -> Column:
     """The message without one optional final SOH."""
@@ -49,9 +39,9 @@ def fix_well_formed(pieces) -> Column:
     p = col_of(pieces)
     return F.coalesce(
         (F.size(p) >= 3)
-        & p[0].startswith("8=")
-        & p[1].startswith("9=")
-        & p[2].startswith("35=")
+        & F.get(p, 0).startswith("8=")
+        & F.get(p, 1).startswith("9=")
+        & F.get(p, 2).startswith("35=")
         & F.forall(p, lambda x: x.rlike("^[0-9]+=")),
         F.lit(False),
     )
@@ -151,44 +141,46 @@ def fix_xml_from_text(text) -> Column:
     )
 
 
-def _checksum_and_length(text: pd.Series) -> pd.DataFrame:
-    """Per message: is the final tag-10 value the byte sum mod 256, and does tag 9
-    give the byte count of the body?  Null for null input."""
-    checksum_ok, length_ok = [], []
-    for t in text:
-        if t is None:
-            checksum_ok.append(None)
-            length_ok.append(None)
-            continue
-        b = t.encode("utf-8")
-        body = b[:-1] if b.endswith(b"\x01") else b
-        cut = body.rfind(b"\x0110=")
-        last = body[cut + 1:] if cut >= 0 else b""
-        if cut < 0 or b"\x01" in last:
-            checksum_ok.append(False)
-            length_ok.append(False)
-            continue
-        value = last[3:]
-        before = body[: cut + 1]
-        total = int(np.frombuffer(before, dtype=np.uint8).sum(dtype=np.int64)) % 256
-        checksum_ok.append(len(value) == 3 and value.isdigit() and int(value) == total)
-        first = body.find(b"\x01")
-        second = body.find(b"\x01", first + 1)
-        declared = body[first + 1: second][2:] if first >= 0 and second > first else b""
-        ok = bool(declared) and declared.isdigit() and second <= cut and int(declared) == cut + 1 - (second + 1)
-        length_ok.append(ok)
-    return pd.DataFrame({"checksum_ok": checksum_ok, "length_ok": length_ok})
-
-
-@F.pandas_udf(
-    T.StructType([T.StructField("checksum_ok", T.BooleanType()), T.StructField("length_ok", T.BooleanType())])
-)
-def fix_checksum_length(text: pd.Series) -> pd.DataFrame:
-    """Byte-level trailer checks of well-formed messages (pass null for the others).
-
-    checksum_ok: the last field is tag 10 whose three-digit value equals the sum
-    of all UTF-8 bytes before it, modulo 256.  length_ok: tag 9 equals the byte
-    count from after field 9 up to and including the SOH before that field.
-    Spark has no byte-sum function, so this small helper runs Arrow-batched.
-    """
-    return _checksum_and_length(text)
+def _hex_digit_sum(hex_text: Column) -> Column:
+    """Sum of the values of the hex digits in an upper-case hex string: each
+    digit's count (length drop when it is removed) times its value."""
+    total = F.lit(0).cast("long")
+    for value, digit in enumerate("0123456789ABCDEF"):
+        if value:
+            count = F.length(hex_text) - F.length(F.replace(hex_text, F.lit(digit), F.lit("")))
+            total = total + count.cast("long") * value
+    return total
+
+
+def utf8_byte_sum(text: Column) -> Column:
+    """Sum of the UTF-8 bytes of a text, with compiled string functions only.
+
+    With h the hex form of the bytes, every byte is 16 * high digit + low
+    digit, so the sum is 16 * (digit sum of h) - 15 * (digit sum of the low
+    digits), and the low digits are every second character of h."""
+    h = F.hex(F.encode(text, "UTF-8"))
+    low = F.regexp_replace(h, "(.)(.)", "$2")
+    return _hex_digit_sum(h) * 16 - _hex_digit_sum(low) * 15
+
+
+def fix_trailer_checks(text) -> Column:
+    """struct<checksum_ok, length_ok> for a message (meaningful when well-formed).
+
+    checksum_ok: the last field is tag 10 with a three-digit value equal to the
+    sum of all UTF-8 bytes before that field, modulo 256.  length_ok: tag 9
+    equals the byte count from after the SOH ending field 9 up to and including
+    the SOH before that last field.  Both are false without a final tag 10."""
+    body = fix_body(text)
+    pieces = F.split(body, SOH, -1)
+    last = F.element_at(pieces, -1)
+    has_trailer = (F.size(pieces) >= 3) & last.startswith("10=")
+    prefix = body.substr(F.lit(1), F.char_length(body) - F.char_length(last))
+    value = last.substr(F.lit(4), F.lit(1 << 30))
+    checksum_ok = value.rlike("^[0-9]{3}\\z") & (value.try_cast("int") == F.pmod(utf8_byte_sum(prefix), F.lit(256)))
+    declared = F.get(pieces, 1).substr(F.lit(3), F.lit(1 << 30))
+    counted = F.octet_length(prefix) - F.octet_length(F.get(pieces, 0)) - F.octet_length(F.get(pieces, 1)) - 2
+    length_ok = declared.rlike("^[0-9]+\\z") & (declared.try_cast("decimal(38,0)") == counted)
+    return F.struct(
+        F.coalesce(has_trailer & checksum_ok, F.lit(False)).alias("checksum_ok"),
+        F.coalesce(has_trailer & length_ok, F.lit(False)).alias("length_ok"),
+    )

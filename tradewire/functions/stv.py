@@ -127,8 +127,8 @@ def last_member_values(sorted_members) -> Column:
     return F.filter(
         ordered,
         lambda e, i: (i == n - 1)
-        | (ordered[i + 1]["name"] != e["name"])
-        | (ordered[i + 1]["member"] != e["member"]),
+        | (F.get(ordered, i + 1)["name"] != e["name"])
+        | (F.get(ordered, i + 1)["member"] != e["member"]),
     )
 
 

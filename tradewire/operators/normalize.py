@@ -70,7 +70,7 @@ def parse_messages(df: DataFrame, strict: bool = False) -> DataFrame:
     )
     fix_reason = F.when(~F.col("fix_ok"), F.lit("not a well-formed FIX message"))
     if strict:
-        checks = fixf.fix_checksum_length(F.when(F.col("fix_ok"), F.col("fix_text")))
+        checks = fixf.fix_trailer_checks(F.col("fix_text"))
         df = df.withColumn("fix_checks", checks)
         fix_reason = fix_reason.when(
             ~(F.col("fix_checks.checksum_ok") & F.col("fix_checks.length_ok")),

@@ -147,7 +147,7 @@ def write_republished(payloads: DataFrame, target: dict, batch_id: int = 0) -> N
     if "kafka.bootstrap.servers" in target:
         rows.write.format("kafka").options(**target).save()
     else:
-        write_batch(rows, target["path"], batch_id)
+        write_batch(rows, target["path"], batch_id, compression="gzip")
 
 
 def write_rolling_archive(fix: DataFrame, xml_txt: DataFrame, base: str, batch_id: int = 0,
@@ -191,7 +191,7 @@ def read_index_bulk(spark: SparkSession, base: str) -> DataFrame:
         F.inline(
             F.transform(
                 F.sequence(F.lit(0), (F.size(lines) / 2).cast("int") - 1),
-                lambda i: F.struct(lines[i * 2].alias("action"), lines[i * 2 + 1].alias("doc")),
+                lambda i: F.struct(F.get(lines, i * 2).alias("action"), F.get(lines, i * 2 + 1).alias("doc")),
             )
         ),
     )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tradewire.operators import decode
 from tradewire.operators.normalize import dead_letter_rows, rows_where
+from tradewire.operators.sinks import read_tables, write_batch
+from tradewire.session import run_dir
 from tradewire.plans.tables import envelopes, parsed_envelopes, spread, table
 from tradewire.schemas import DEAD_LETTER_COLUMNS, ENVELOPE_COLUMNS
 from tradewire.sources.landing import union_paths as combine_paths
@@ -87,8 +89,12 @@ def route_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every envelope normalization cannot turn into a record, with stage and reason."""
-    return dead_letter_rows(parsed_envelopes(spark, tables_dir)).select(*DEAD_LETTER_COLUMNS)
+    """Every envelope normalization cannot turn into a record, with stage and
+    reason, written to its own dead-letter table; returns that table."""
+    out = run_dir(spark, "dead_letters")
+    dead = dead_letter_rows(parsed_envelopes(spark, tables_dir)).select(*DEAD_LETTER_COLUMNS)
+    write_batch(dead, f"{out}/DEAD", 0)
+    return read_tables(spark, out, "DEAD")
 
 
 def conservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:

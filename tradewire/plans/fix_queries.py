@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tradewire.functions import fix as fixf
 from tradewire.functions import fix_dictionary as fixd
 from tradewire.operators.normalize import fix_records, fix_tags, rows_where
-from tradewire.plans.tables import parsed_envelopes
+from tradewire.operators import sinks
+from tradewire.operators.normalize import decode_envelopes
+from tradewire.plans.tables import envelopes, parsed_envelopes, spread
+from tradewire.session import run_dir
 from tradewire.schemas import FIX_RECORD_COLUMNS
 
 
@@ -44,9 +47,12 @@ def fix_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
         p, F.col("decoded") & (F.col("format") == "FIX"),
         F.col("guid").alias("id"), F.col("received_at"), F.col("fix_ok").alias("well_formed"), F.col("fix_text"),
     )
-    checks = fixf.fix_checksum_length(F.when(F.col("well_formed"), F.col("fix_text")))
+    checks = fixf.fix_trailer_checks(F.col("fix_text"))
+    ok = F.col("well_formed")
     return rows.withColumn("checks", checks).select(
-        "id", "received_at", "well_formed", F.col("checks.checksum_ok"), F.col("checks.length_ok")
+        "id", "received_at", "well_formed",
+        F.when(ok, F.col("checks.checksum_ok")).alias("checksum_ok"),
+        F.when(ok, F.col("checks.length_ok")).alias("length_ok"),
     )
 
 
@@ -81,8 +87,12 @@ def normalize_fix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_fix_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The FIX stream in strict mode: a wrong checksum or body length is a dead letter."""
-    return fix_records(parsed_envelopes(spark, tables_dir, strict=True)).select(*FIX_RECORD_COLUMNS)
+    """Normalization in strict mode: a FIX message with a wrong checksum or body
+    length is written to the dead letters instead of the FIX table.  Writes
+    all tables; returns the FIX table."""
+    out = run_dir(spark, "normalize_fix_strict")
+    sinks.ingest_batch(decode_envelopes(spread(spark, envelopes(spark, tables_dir))), out, strict=True)
+    return sinks.read_tables(spark, out, "FIX").select(*FIX_RECORD_COLUMNS)
 
 
 def fix_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +269,7 @@ def fix_integrity_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows_where(
         p, good_fix(), fixf.fix_tag_value(F.col("fix_text"), "49").alias("tag49"), F.col("fix_text"),
     )
-    checks = rows.withColumn("c", fixf.fix_checksum_length(F.col("fix_text")))
+    checks = rows.withColumn("c", fixf.fix_trailer_checks(F.col("fix_text")))
     return checks.groupBy("tag49").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(~F.col("c.checksum_ok"), 1)).alias("bad_checksum"),

@@ -44,7 +44,7 @@ def record_parts(value) -> Column:
 def record_guid(value) -> Column:
     """The guid of a record value, or null when it does not split into four parts."""
     parts = record_parts(value)
-    return F.when(F.size(parts) == 4, parts[0])
+    return F.when(F.size(parts) == 4, F.get(parts, 0))
 
 
 def split_envelopes(records: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def split_envelopes(records: DataFrame) -> DataFrame:
     df = records.withColumn("_parts", parts).withColumn("ok", F.coalesce(F.size("_parts") == 4, F.lit(False)))
 
     def part(i):
-        return F.when(F.col("ok"), F.col("_parts")[i])
+        return F.when(F.col("ok"), F.get(F.col("_parts"), i))
 
     return df.select(
         "topic", "partition", "offset",
