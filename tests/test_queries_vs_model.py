@@ -173,3 +173,28 @@ def test_fix_integrity_by_sender(spark, tables):
         for col in ("messages", "bad_checksum", "bad_length"):
             got[(r["tag49"], col)] += r[col]
     assert +got == +want
+
+
+def test_index_documents(spark, tables):
+    import json
+
+    folder, rows = tables
+    want = Counter()
+    for r in good_fix(rows):
+        doc = dict(zip(["id"] + [f"tag{t}" for t in model.TAGS], [r["guid"], *model.fix_tags(r["text"])]))
+        want[("fix", r["guid"], json.dumps(doc, sort_keys=True))] += 1
+    for r in rows:
+        if r["text"] is None or r["format"] not in ("TXT", "XML"):
+            continue
+        if r["format"] == "TXT" and model.stv_xml(r["text"]) is None:
+            continue
+        doc = {
+            "tradeId": r["guid"], "sourceId": r["filename"], "contentType": "RAW" if r["format"] == "TXT" else "XML",
+            "id": r["guid"], "effectiveDate": r["effective_date"], "terminationDate": r["termination_date"],
+        }
+        want[("xml_txt", r["guid"], json.dumps(doc, sort_keys=True))] += 1
+    got = Counter(
+        (x["index_name"], x["id"], json.dumps(json.loads(x["doc"]), sort_keys=True))
+        for x in sink_q.index_documents(spark, folder).collect()
+    )
+    assert got == want

@@ -198,6 +198,12 @@ def read_index_bulk(spark: SparkSession, base: str) -> DataFrame:
     return pairs.select("index_name", F.get_json_object("action", "$.index._id").alias("id"), "doc")
 
 
+def count_index_bulk(spark: SparkSession, base: str) -> DataFrame:
+    """One row: the number of documents in the bulk files, counted without
+    parsing them (every document is an action line plus a document line)."""
+    return spark.read.text(base).agg((F.count(F.lit(1)) / 2).cast("long").alias("records"))
+
+
 def append_raw_copies(copies: DataFrame, existing: DataFrame, table: str, batch_id: int = 0) -> DataFrame:
     """Number new raw copies after the stored ones and append them to the raw
     archive table (partitioned by stream).  ``existing`` must hold the archive

@@ -135,9 +135,7 @@ def index_upsert_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the new documents into the stored index snapshot (same id: the
     newer one wins) and write the merged index; returns it."""
     out = run_dir(spark, "index_upsert_snapshot")
-    p = parsed_envelopes(spark, tables_dir)
-    extra = (F.col("received_at"),)
-    docs = index.index_documents(fix_records(p, extra, with_xml=False), xml_txt_records(p, extra, with_xml=False), extra)
+    docs = index.documents_of_parsed(parsed_envelopes(spark, tables_dir), (F.col("received_at"),))
     sinks.upsert_index(table(spark, tables_dir, "index_snapshot"), docs, f"{out}/index")
     return spark.read.parquet(f"{out}/index")
 
@@ -148,13 +146,16 @@ def run_full_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "run_full_ingest")
     stream = read_envelopes(spark, table_path(tables_dir, "envelopes"), streaming=True)
     streaming.run_pipeline(stream, out, f"{out}/_checkpoint")
+    def records(df):
+        return df.agg(F.count(F.lit(1)).alias("records"))
+
     counts = [
-        ("republish", sinks.read_tables(spark, out, "outbox")),
-        ("archive", sinks.read_rolling_archive(spark, f"{out}/archive")),
-        ("index", sinks.read_index_bulk(spark, f"{out}/index")),
-        ("dead_letters", sinks.read_tables(spark, out, "DEAD")),
+        ("republish", records(sinks.read_tables(spark, out, "outbox"))),
+        ("archive", records(sinks.read_rolling_archive(spark, f"{out}/archive"))),
+        ("index", sinks.count_index_bulk(spark, f"{out}/index")),
+        ("dead_letters", records(sinks.read_tables(spark, out, "DEAD"))),
     ]
-    parts = [df.agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("sink"), "records") for name, df in counts]
+    parts = [df.select(F.lit(name).alias("sink"), "records") for name, df in counts]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

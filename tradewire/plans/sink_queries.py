@@ -107,8 +107,7 @@ def archive_xmltxt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON search document per record for the fix or xml_txt index."""
-    p = parsed_envelopes(spark, tables_dir)
-    return index.index_documents(fix_records(p, with_xml=False), xml_txt_records(p, with_xml=False))
+    return index.documents_of_parsed(parsed_envelopes(spark, tables_dir))
 
 
 def read_archive_fix(spark: SparkSession, tables_dir: str) -> DataFrame:
