@@ -264,3 +264,20 @@ def test_ranking_splits_a_hot_group(spark):
         if r["id"] != "HOT":
             by_id.setdefault(r["id"], []).append((r["t"], r["rank"]))
     assert all(sorted(v) == [(t, i + 1) for i, (t, _) in enumerate(sorted(v))] for v in by_id.values())
+
+
+def test_search_index_filters_current_documents(spark):
+    snap = spark.createDataFrame(
+        [
+            ("fix", "a", '{"tag49":"X","tag35":"D","tag52":"2"}', T0),
+            ("fix", "a", '{"tag49":"Y","tag35":"D","tag52":"3"}', T0 + datetime.timedelta(hours=1)),
+            ("fix", "b", '{"tag49":"X","tag35":"8","tag52":"9"}', T0),
+            ("fix", "c", "not json", T0),
+            ("xml_txt", "d", '{"contentType":"RAW"}', T0),
+        ],
+        "index_name string, doc_id string, doc string, indexed_at timestamp",
+    )
+    hits = index.search_index(snap, "fix", {"tag49": "X"}, order_by="tag52").collect()
+    assert [h["doc_id"] for h in hits] == ["b"]
+    facets = {r["tag35"]: r["docs"] for r in index.search_index(snap, "fix", facet="tag35").collect()}
+    assert facets == {"D": 1, "8": 1, None: 1}

@@ -78,3 +78,10 @@ def number_raw_copies(copies: DataFrame, existing: DataFrame) -> DataFrame:
     t = F.col("k") + F.col("rank") - 1
     name = F.when(t == 0, F.col("id")).otherwise(F.concat(F.col("id"), F.lit("("), (t - 1).cast("string"), F.lit(")")))
     return joined.select("stream", "id", name.alias("name"), "content", "received_at")
+
+
+def archive_raw_messages(fix: DataFrame, xml_txt: DataFrame, existing: DataFrame) -> DataFrame:
+    """(stream, id, name, content) of the full copies of a batch of records
+    (with ``received_at``), named after the copies already in ``existing``."""
+    named = number_raw_copies(raw_copies(fix, xml_txt), existing.select("stream", "id"))
+    return named.select("stream", "id", "name", "content")

@@ -99,8 +99,7 @@ def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: input envelopes against FIX records, XML_TXT records and dead letters."""
-    p = parsed_envelopes(spark, tables_dir)
-    kinds = rows_where(p, F.lit(True), F.col("outcome"))
+    kinds = parsed_envelopes(spark, tables_dir).select("outcome")
     counts = kinds.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count(F.when(F.col("outcome") == "FIX", 1)).alias("fix_rows"),

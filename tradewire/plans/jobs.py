@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.operators import archive, index, sinks
-from tradewire.operators.normalize import decode_envelopes, fix_records, parse_envelopes, xml_txt_records
+from tradewire.operators.normalize import decode_envelopes, fix_records, xml_txt_records
 from tradewire.plans.envelope_queries import path_sources
-from tradewire.plans.tables import envelopes, kafka_records, parsed_envelopes, spread, table, table_path
+from tradewire.plans.tables import envelopes, parsed_envelopes, spread, table, table_path
 from tradewire.schemas import ENVELOPE_COLUMNS, OUTCOME_COLUMNS, XML_TXT_RECORD_COLUMNS
 from tradewire.session import run_dir
 from tradewire.sources.kafka import read_kafka_records

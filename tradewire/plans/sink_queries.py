@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewire.operators import archive, index
-from tradewire.operators.normalize import fix_records, xml_txt_records
+from tradewire.operators.normalize import fix_records, parse_envelopes, xml_txt_records
 from tradewire.operators.republish import republish_payloads as payloads
-from tradewire.plans.tables import envelopes, parsed_envelopes, spread, table
+from tradewire.plans.tables import envelopes, parsed_envelopes, table
 from tradewire.sources.archive import field_counts, read_archive
-from tradewire.operators.normalize import parse_envelopes
 
 # What the archive totals by trade date and sender are, as SQL over the
 # registered view of the read-back FIX archive.
