@@ -198,3 +198,23 @@ def test_index_documents(spark, tables):
         for x in sink_q.index_documents(spark, folder).collect()
     )
     assert got == want
+
+
+def test_latency_quantiles_within_rank_error(spark, tables):
+    import math
+    from collections import defaultdict
+
+    folder, _ = tables
+    from tradewire.plans.tables import parsed_envelopes
+
+    delays = defaultdict(list)
+    for r in fix_q.delays(parsed_envelopes(spark, folder)).select("tag49", "delay").collect():
+        delays[r["tag49"]].append(r["delay"])
+    for row in fix_q.fix_latency_quantiles_approx(spark, folder).collect():
+        values = sorted(delays[row["tag49"]])
+        n = len(values)
+        assert row["messages"] == n
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            exact_rank = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1e-9

@@ -34,6 +34,18 @@ def fix_pieces(text) -> Column:
     return F.split(fix_body(text), SOH, -1)
 
 
+def fix_header_ok(pieces) -> Column:
+    """True when the first three fields are tags 8, 9 and 35, in that order."""
+    p = col_of(pieces)
+    return F.coalesce(
+        (F.size(p) >= 3)
+        & F.get(p, 0).startswith("8=")
+        & F.get(p, 1).startswith("9=")
+        & F.get(p, 2).startswith("35="),
+        F.lit(False),
+    )
+
+
 def fix_well_formed(pieces) -> Column:
     """True when every piece is ``digits=text`` and the first three tags are 8, 9, 35."""
     p = col_of(pieces)

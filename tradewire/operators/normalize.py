@@ -68,7 +68,11 @@ def parse_messages(df: DataFrame, strict: bool = False) -> DataFrame:
     df = df.withColumn("stv_arrays", stvf.number_within_name("stv_array_lines")).withColumn(
         "stv_members", stvf.last_member_values("stv_sorted_members")
     )
-    fix_reason = F.when(~F.col("fix_ok"), F.lit("not a well-formed FIX message"))
+    fix_reason = F.when(
+        ~F.col("fix_ok"),
+        F.when(fixf.fix_header_ok("fix_pieces"), F.lit("a field is not digits=value"))
+        .otherwise(F.lit("the first fields are not tags 8, 9 and 35")),
+    )
     if strict:
         checks = fixf.fix_trailer_checks(F.col("fix_text"))
         df = df.withColumn("fix_checks", checks)

@@ -205,7 +205,7 @@ def fix_latency_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def fix_latency_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+def fix_latency_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
     """Per sender: approximate median, 95th and 99th percentile of the delay.
     ``percentile_approx`` keeps a bounded sketch per sender and returns actual
     delays whose rank is within messages / accuracy of the exact rank."""
