@@ -80,3 +80,19 @@ def test_normalization_plan_has_no_exchange(spark, data_dir):
     plan = parse_envelopes(env).select("outcome", "stage")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_kafka_ingest_resumes_from_saved_offsets(spark, data_dir, scratch):
+    from tradewire.sources.kafka import read_kafka_records
+
+    topic = f"{scratch}/topic"
+    records = spark.read.parquet(f"{data_dir}/sf0.01/kafka_records.parquet")
+    records.repartition(3).write.mode("overwrite").parquet(topic)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for _ in range(2):
+        stream = read_kafka_records(spark, path=topic, streaming=True, max_files_per_trigger=1)
+        streaming.ingest_kafka_stream(stream, out, ckpt)
+    outcomes = sinks.read_tables(spark, out, "OUTCOMES")
+    keys = outcomes.select("topic", "partition", "offset")
+    assert keys.count() == records.count() == keys.distinct().count()
+    assert outcomes.filter(F.col("guid").isNull() & (F.col("outcome") != "DEAD")).count() == 0
