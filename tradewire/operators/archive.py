@@ -85,3 +85,33 @@ def archive_raw_messages(fix: DataFrame, xml_txt: DataFrame, existing: DataFrame
     (with ``received_at``), named after the copies already in ``existing``."""
     named = number_raw_copies(raw_copies(fix, xml_txt), existing.select("stream", "id"))
     return named.select("stream", "id", "name", "content")
+
+
+def copy_number(name: Column, id_: Column) -> Column:
+    """0 when the stored name is the id itself, n + 1 for ``id(n)``, else null."""
+    suffix = F.substring(name, F.length(id_) + F.lit(1), F.length(name))
+    numbered = name.startswith(F.concat(id_, F.lit("("))) & suffix.rlike(r"^\(\d{1,9}\)$")
+    digits = F.regexp_extract(suffix, r"^\((\d{1,9})\)$", 1)
+    return F.when(name == id_, F.lit(0)).when(numbered, digits.cast("int") + F.lit(1))
+
+
+def audit_raw_copies(raw: DataFrame) -> DataFrame:
+    """(stream, id, name, bytes, written_at, copy_no, copies, numbering_ok) for
+    each stored copy; see ``copy_number`` for how names are numbered."""
+    copies = raw.select(
+        "stream", "id", "name", F.octet_length("content").alias("bytes"), "written_at",
+        copy_number(F.col("name"), F.col("id")).alias("copy_no"),
+    )
+    n = F.count(F.lit(1))
+    per_id = copies.groupBy("stream", "id").agg(
+        n.alias("copies"),
+        (
+            (F.count("copy_no") == n) & (F.countDistinct("copy_no") == n)
+            & (F.min("copy_no") == 0) & (F.max("copy_no") == n - 1)
+        ).alias("numbering_ok"),
+    )
+    per_id = per_id.withColumnsRenamed({"stream": "_stream", "id": "_id"})
+    same = F.col("stream").eqNullSafe(F.col("_stream")) & F.col("id").eqNullSafe(F.col("_id"))
+    return copies.join(per_id, same).select(
+        "stream", "id", "name", "bytes", "written_at", "copy_no", "copies", "numbering_ok"
+    )

@@ -86,6 +86,22 @@ SELECT index_name,
 FROM cur GROUP BY ALL
 """
 
+RAW_ARCHIVE_AUDIT_SQL = r"""
+WITH c AS (
+  SELECT stream, id, name, strlen(content) AS bytes, written_at,
+         CASE WHEN name = id THEN 0
+              WHEN starts_with(name, id || '(') AND regexp_full_match(substr(name, length(id) + 1), '\(\d{1,9}\)')
+              THEN CAST(substr(name, length(id) + 2, length(name) - length(id) - 2) AS INTEGER) + 1 END AS copy_no
+  FROM raw_archive),
+g AS (
+  SELECT stream, id, count(*) AS copies,
+         count(copy_no) = count(*) AND count(DISTINCT copy_no) = count(*)
+           AND min(copy_no) = 0 AND max(copy_no) = count(*) - 1 AS numbering_ok
+  FROM c GROUP BY stream, id)
+SELECT c.stream, c.id, c.name, c.bytes, c.written_at, c.copy_no, g.copies, g.numbering_ok
+FROM c JOIN g ON c.stream IS NOT DISTINCT FROM g.stream AND c.id IS NOT DISTINCT FROM g.id
+"""
+
 
 def republish_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text to republish for each record: its XML form, or the raw text."""
@@ -204,3 +220,15 @@ def trade_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     lookup_id = busiest[0]["guid"] if busiest else ""
     return lookup_trade(spark, env, lookup_id)
+
+
+def raw_archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of the stored raw copies: one row per copy with its size in bytes,
+    its copy number read from the name (0 for the bare id, n + 1 for
+    ``id(n)``, null for a name that follows neither form), how many copies its
+    (stream, id) holds and whether those copies are numbered 0, 1, ... without
+    gaps or repeats.  The per-id totals are an aggregate joined back, so a hot
+    id is combined map-side and split by skew handling, never gathered into
+    one task by a window."""
+    raw = table(spark, tables_dir, "raw_archive")
+    return archive.audit_raw_copies(raw)
