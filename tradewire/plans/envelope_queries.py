@@ -142,13 +142,14 @@ def duplicate_guid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows and payloads are compared through SHA-256 digests, so the shuffle
     carries fixed-size keys instead of payload bytes, and exact repeats are
-    folded into one variant with a count before the per-guid step."""
+    folded into one variant with a count before the per-guid step.  The
+    payload is hashed once; the row digest covers the payload digest and the
+    other columns."""
     env = envelopes(spark, tables_dir).filter(F.col("guid").isNotNull())
-    row = F.struct(*[F.base64(c).alias(c) if c == "raw_message" else F.col(c) for c in ENVELOPE_COLUMNS])
-    keyed = env.select(
-        "guid", "path", "received_at",
-        F.sha2(F.to_json(row), 256).alias("row_digest"),
-        F.sha2(F.col("raw_message"), 256).alias("payload_digest"),
+    hashed = env.withColumn("payload_digest", F.sha2(F.col("raw_message"), 256))
+    row = F.struct(*[F.col("payload_digest") if c == "raw_message" else F.col(c) for c in ENVELOPE_COLUMNS])
+    keyed = hashed.select(
+        "guid", "path", "received_at", F.sha2(F.to_json(row), 256).alias("row_digest"), "payload_digest"
     )
     variants = keyed.groupBy("guid", "row_digest", "payload_digest", "path", "received_at").agg(
         F.count(F.lit(1)).alias("n")
