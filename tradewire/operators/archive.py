@@ -90,8 +90,8 @@ def archive_raw_messages(fix: DataFrame, xml_txt: DataFrame, existing: DataFrame
 def copy_number(name: Column, id_: Column) -> Column:
     """0 when the stored name is the id itself, n + 1 for ``id(n)``, else null."""
     suffix = F.substring(name, F.length(id_) + F.lit(1), F.length(name))
-    numbered = name.startswith(F.concat(id_, F.lit("("))) & suffix.rlike(r"^\(\d{1,9}\)$")
     digits = F.regexp_extract(suffix, r"^\((\d{1,9})\)$", 1)
+    numbered = name.startswith(F.concat(id_, F.lit("("))) & (digits != "")
     return F.when(name == id_, F.lit(0)).when(numbered, digits.cast("int") + F.lit(1))
 
 
