@@ -37,3 +37,38 @@ def test_matches_sequential_scan(spark, data_dir):
         utc = datetime.timezone.utc
         got_keys = Counter((r["guid"], r["received_at"].replace(tzinfo=utc)) for r in got)
         assert got_keys == want
+
+
+def test_matches_sequential_scan_on_generated_histories(spark):
+    import random
+
+    from pyspark.sql import types as T
+
+    rng = random.Random(7)
+    utc = datetime.timezone.utc
+    base = datetime.datetime(2026, 3, 1, tzinfo=utc)
+    rows = []
+    # One hot id: sparse weekly deliveries, dense bursts, gaps of exactly the
+    # horizon and repeated times.
+    t = base
+    for _ in range(300):
+        t += rng.choice([
+            datetime.timedelta(days=7), datetime.timedelta(hours=1), HORIZON,
+            HORIZON + datetime.timedelta(microseconds=1), datetime.timedelta(0),
+            datetime.timedelta(hours=rng.randint(1, 60)),
+        ])
+        rows.append({"guid": "hot", "received_at": t})
+    for i in range(200):
+        for _ in range(rng.randint(1, 6)):
+            rows.append({"guid": f"g{i}", "received_at": base + datetime.timedelta(minutes=rng.randint(0, 6000))})
+    rows.append({"guid": "old", "received_at": datetime.datetime(1969, 12, 31, 12, tzinfo=utc)})
+    rows.append({"guid": "old", "received_at": datetime.datetime(1970, 1, 1, 11, tzinfo=utc)})
+    rows.append({"guid": "old", "received_at": datetime.datetime(1970, 1, 1, 13, tzinfo=utc)})
+    rows.append({"guid": None, "received_at": base})
+    rows.append({"guid": None, "received_at": base})
+
+    schema = T.StructType([T.StructField("guid", T.StringType()), T.StructField("received_at", T.TimestampType())])
+    df = spark.createDataFrame([(r["guid"], r["received_at"]) for r in rows], schema)
+    kept = drop_redeliveries(df, "guid", "received_at", 24 * 3600).collect()
+    got = Counter((r["guid"], r["received_at"].replace(tzinfo=utc)) for r in kept)
+    assert got == brute_force(rows)

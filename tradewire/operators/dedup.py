@@ -2,15 +2,20 @@
 later one that comes at most ``horizon`` after the last kept delivery.
 
 The rule is sequential (each decision depends on the last *kept* delivery),
-so it cannot be one window function.  It is computed in rounds instead: each
-round keeps the earliest remaining delivery of every id and discards what
-falls within the horizon after it.  Every round is a group-by with map-side
-partial aggregation and a join on the id, so a very hot id is split by the
-aggregation and by adaptive skew-join handling rather than collected into one
-task.  The number of rounds is the longest chain of kept deliveries of one id
-(one round per horizon-length span that holds a kept delivery), and each round
-only carries the deliveries still undecided.  Lineage is cut every round with
-a reliable checkpoint in the shared checkpoint folder.
+so it cannot be one window function.  It is computed in rounds instead, over
+the deliveries still undecided.  A round keeps every undecided delivery that
+has no other undecided delivery in the horizon before it (earlier ones are
+then all decided, and none kept lies within the horizon, so it must be kept),
+and drops every undecided delivery that falls within the horizon after one of
+those.  Both tests only need, per id and horizon-long time bucket, the
+earliest and latest undecided delivery, so each round is a group-by with
+map-side partial aggregation and one join of the deliveries with that small
+bucket table: a very hot id is split by its buckets, by the aggregation and by
+adaptive skew-join handling rather than collected into one task.  Deliveries
+separated by more than the horizon are decided in the same round, so the
+number of rounds is the longest run of kept deliveries each within twice the
+horizon of the previous one, not the number kept per id.  Lineage is cut every
+round with a reliable checkpoint in the shared checkpoint folder.
 """
 
 from functools import reduce
@@ -19,19 +24,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _bucket_table(undecided: DataFrame, key: str, span: int) -> DataFrame:
+    """Per (key, bucket): the earliest undecided delivery, whether it is kept
+    this round, and the same for the bucket before."""
+    stats = undecided.groupBy(key, "_b").agg(F.min("_us").alias("_min"), F.max("_us").alias("_max"))
+    before = stats.select(key, (F.col("_b") + 1).alias("_b"), F.col("_max").alias("_prev_max"))
+    own = stats.join(before, [key, "_b"], "left").select(
+        key, "_b", "_min",
+        (F.col("_prev_max").isNull() | (F.col("_prev_max") < F.col("_min") - span)).alias("_free"),
+    )
+    shifted = own.select(
+        key, (F.col("_b") + 1).alias("_b"), F.col("_min").alias("_prev_min"), F.col("_free").alias("_prev_free")
+    )
+    return own.join(shifted, [key, "_b"], "left")
+
+
 def kept_deliveries(deliveries: DataFrame, key: str, time: str, horizon_seconds: int) -> DataFrame:
-    """(key, time) of the deliveries the rule keeps.  Null keys are not handled
-    here; equal times count as one delivery."""
-    horizon = F.expr(f"INTERVAL {int(horizon_seconds)} SECONDS")
-    remaining = deliveries.filter(F.col(key).isNotNull()).select(key, time).distinct()
+    """(key, time) of the deliveries the rule keeps; ``time`` is a TIMESTAMP
+    column.  Null keys are not handled here; equal times count as one delivery."""
+    span = int(horizon_seconds) * 1_000_000
+    us = F.unix_micros(F.col(time))
+    undecided = (
+        deliveries.filter(F.col(key).isNotNull()).select(key, time).distinct()
+        .withColumn("_us", us)
+        .withColumn("_b", F.expr(f"(_us - pmod(_us, {span})) div {span}"))
+    )
     kept_rounds = []
     while True:
-        remaining = remaining.checkpoint()
-        if remaining.isEmpty():
+        undecided = undecided.checkpoint()
+        if undecided.isEmpty():
             break
-        first = remaining.groupBy(key).agg(F.min(time).alias("_kept")).checkpoint()
-        kept_rounds.append(first.select(key, F.col("_kept").alias(time)))
-        remaining = remaining.join(first, key).filter(F.col(time) > F.col("_kept") + horizon).select(key, time)
+        marked = undecided.join(_bucket_table(undecided, key, span), [key, "_b"]).withColumn(
+            "_kept", F.col("_free") & (F.col("_us") == F.col("_min"))
+        ).checkpoint()
+        kept_rounds.append(marked.filter("_kept").select(key, time))
+        dropped = (F.col("_free") & (F.col("_min") < F.col("_us"))) | (
+            F.coalesce(F.col("_prev_free"), F.lit(False)) & (F.col("_prev_min") >= F.col("_us") - span)
+        )
+        undecided = marked.filter(~F.col("_kept") & ~dropped).select(key, time, "_us", "_b")
     if not kept_rounds:
         return deliveries.select(key, time).limit(0)
     return reduce(DataFrame.unionByName, kept_rounds)
