@@ -1,8 +1,14 @@
 """The operations of this package applied to a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradewire.llm import jaccard
+from tradewire.llm.decontamination import contaminated_documents
+from tradewire.llm.jaccard import near_duplicates
+from tradewire.llm.packing import pack_documents
+from tradewire.llm.token_counts import token_counts
+from tradewire.llm.token_files import read_token_files, write_token_files
+from tradewire.session import run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -12,4 +18,33 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles:
     ``(doc_id, n_shingles, component_id)``."""
-    return jaccard.near_duplicates(spark, _table(spark, tables_dir, "documents"), words=3, similarity="0.9").drop("text_key")
+    return near_duplicates(spark, _table(spark, tables_dir, "documents"), words=3, similarity="0.9").drop("text_key")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files and read them back: ``(doc_id, start,
+    n_tokens, ids_crc32)`` with a checksum of the ids as 32-bit numbers."""
+    path = run_dir(spark, "token-files")
+    write_token_files(spark, _table(spark, tables_dir, "documents"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of
+    4096 tokens."""
+    return token_counts(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens, one row per piece."""
+    packed = pack_documents(spark, _table(spark, tables_dir, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the words inside passages of 13 words or more that a
+    benchmark item holds too, and the items found: ``(doc_id, n_words, n_hit,
+    n_items, items_sha256, contaminated)``."""
+    found = contaminated_documents(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    digest = F.sha2(F.concat_ws(",", "items").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated")

@@ -23,7 +23,7 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a table under the shared checkpoint folder and read it back: the
     lineage ends there, and a lost executor costs no recomputation."""
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
