@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tradewire.llm.decontamination import contaminated_documents
 from tradewire.llm.jaccard import near_duplicates
 from tradewire.llm.packing import pack_documents
+from tradewire.llm.pii import find_personal_data
+from tradewire.llm.quality import quality_scores
 from tradewire.llm.token_counts import token_counts
 from tradewire.llm.token_files import read_token_files, write_token_files
+from tradewire.llm.toxicity import toxicity
 from tradewire.session import run_dir
 
 
@@ -48,3 +51,26 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = contaminated_documents(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     digest = F.sha2(F.concat_ws(",", "items").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and a checksum for what is
+    written in full, and all spans as ``kind:start:end``."""
+    found = find_personal_data(spark, _table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document.  A quarter of the ids, by checksum, is
+    held out: their labels are never learned from, so they can test the score."""
+    held_out = lambda: (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2).alias("held_out")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality", held_out()).where("not held_out")
+    scores = quality_scores(spark, _table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out(), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expected severity of toxic language in every document."""
+    return toxicity(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")).drop("text_key")
