@@ -112,3 +112,11 @@ def contaminated_documents(spark: SparkSession, documents: DataFrame, benchmark:
         "doc_id", "text_key", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (n_hit * one_in >= F.col("n_words"))).alias("contaminated"),
     )
+
+
+def without_contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without the contaminated rows; all others stay as they are."""
+    found = contaminated_documents(spark, documents, benchmark).where("contaminated")
+    found = stage(spark, found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct(), "contaminated")
+    same = documents["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(documents["text"]) == F.col("key"))
+    return documents.join(broadcast_if_small(found), same, "left_anti")

@@ -39,6 +39,7 @@ LEAF = 8  # points in a leaf of the tree
 CELL_BLOCK = 2048  # larger cells are compared block by block, each pair of blocks in its own task
 SKETCH_BITS = 22  # the frequency table has 2**22 counters whatever the corpus size
 SKETCH_PART_BITS = 16
+NEAR_KEY = "_near_text_key"
 FULL = 255  # a coordinate of 255 stands for any larger count
 
 
@@ -262,15 +263,16 @@ def _verified(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: Dat
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, words: int = 5, similarity: str = "0.8") -> DataFrame:
-    """``documents(doc_id, text)`` -> ``(doc_id, text_key, n_shingles, component_id)``,
-    one row per document.
+    """``documents(doc_id, text)`` -> ``(doc_id, text_key, n_shingles, component_id,
+    component)``, one row per document.
 
     Two documents link when the distinct shingles of ``words`` words that both
     have are at least ``similarity`` of those that either has.  ``component_id``
     is the smallest doc_id that links lead to.  A text with fewer words is one
     shingle; a null, empty or blank text has none and links with nothing.
     Repeated doc_ids with different texts are different documents; other columns
-    are ignored.  ``text_key`` is ``xxhash64(text)``.
+    are ignored.  ``text_key`` is ``xxhash64(text)``; ``component`` tells components
+    apart even where all their doc_ids are null, and is null without shingles.
     """
     share = Fraction(similarity)
     docs = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -299,7 +301,22 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, words: int = 5, s
 
     of_set = nodes.select("node", "set_key", "least_id").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = of_set.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    of_set = stage(spark, of_set.join(least, "component").select("set_key", "component_id"), "near-result")
+    of_set = stage(spark, of_set.join(least, "component").select("set_key", "component", "component_id"), "near-result")
     return described.join(of_set, "set_key", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "component"
     )
+
+
+def one_of_each(spark: SparkSession, documents: DataFrame, words: int = 5, similarity: str = "0.8") -> DataFrame:
+    """``documents`` without near duplicates: of each component the row with the
+    smallest doc_id stays, and of repeated rows one.  Texts without words stay."""
+    rows = near_duplicates(spark, documents, words, similarity).where("component is not null").groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    rows = stage(spark, rows, "near-rows")
+    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    stays = F.struct("doc_id", "text_key").eqNullSafe(F.col("first"))
+    moved = stage(spark, rows.join(first, "component").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "copies", stays.alias("stays")).where("not stays or copies > 1"), "near-moved")
+    docs = documents.withColumns({NEAR_KEY: F.xxhash64("text")})
+    same = docs["doc_id"].eqNullSafe(F.col("id")) & (docs[NEAR_KEY] == F.col("key"))
+    single = docs.join(broadcast_if_small(moved.select("id", "key")), same, "left_anti")
+    repeated = docs.join(broadcast_if_small(moved.where("stays").select("id", "key")), same, "left_semi").dropDuplicates(["doc_id", NEAR_KEY])
+    return single.union(repeated).select(documents.columns)

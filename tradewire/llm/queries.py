@@ -10,7 +10,7 @@ from tradewire.llm.pii import find_personal_data
 from tradewire.llm.quality import quality_scores
 from tradewire.llm.token_counts import token_counts
 from tradewire.llm.token_files import read_token_files, write_token_files
-from tradewire.llm.toxicity import toxicity
+from tradewire.llm.toxicity import TOXIC, with_severity
 from tradewire.session import run_dir
 
 
@@ -21,7 +21,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles:
     ``(doc_id, n_shingles, component_id)``."""
-    return near_duplicates(spark, _table(spark, tables_dir, "documents"), words=3, similarity="0.9").drop("text_key")
+    return near_duplicates(spark, _table(spark, tables_dir, "documents"), words=3, similarity="0.9").select("doc_id", "n_shingles", "component_id")
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,4 +73,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expected severity of toxic language in every document."""
-    return toxicity(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")).drop("text_key")
+    scored = with_severity(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", "severity", (F.col("severity") >= TOXIC).alias("toxic"))

@@ -5,15 +5,16 @@ shared by all grades; a threshold per step decides how much is needed for each:
 ``P(grade <= j) = sigmoid(threshold[j] - weights . features)``.  The severity is
 the expected grade.
 
-Features are the words and word beginnings of a text, hashed, each counted once.
-Only those that labelled toxic texts have far more often than clean ones get a
-weight, so long texts gather no noise.
+Features are the words and word beginnings of a text, hashed and counted, and its
+length, since long texts hold more of any word by chance.  Only features that far
+more toxic than clean texts have get a weight, so long texts gather no noise.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradewire.llm.staging import by_value
 from tradewire.llm.words import NOT_ALPHANUMERIC, slices, words_of
@@ -22,6 +23,7 @@ by_value(__name__)
 
 BEGINNINGS = (4, 5, 6, 7, 8)  # bytes
 KEPT_FEATURES = 4096
+TOXIC = 0.3  # expected grade from which a text counts as toxic
 MODEL_ROWS = 40_000
 
 
@@ -38,18 +40,20 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found)
 
 
-def _distinct(rows: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(rows: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different features of each text and how often it has them."""
     order = np.lexsort((found, rows))
     rows, found = rows[order], found[order]
     new = np.append(True, (rows[1:] != rows[:-1]) | (found[1:] != found[:-1]))[: len(rows)]
-    return rows[new], found[new]
+    first = np.flatnonzero(new)
+    return rows[first], found[first], np.diff(np.append(first, len(rows)))
 
 
 def _labelled_features(batches):
     for batch in batches:
         at = 0
         for _, part in slices(batch.column("text")):
-            rows, found = _distinct(*text_features(part))
+            rows, found, _ = _distinct(*text_features(part))
             toxic = batch.column("grade").slice(at, len(part)).to_numpy()[rows] > 0
             features, where = np.unique(found, return_inverse=True)
             n_toxic = np.bincount(where, toxic, minlength=len(features)).astype(np.int64)
@@ -57,46 +61,59 @@ def _labelled_features(batches):
             at += len(part)
 
 
-def _kept(kept, columns: list[str]):
-    """Which of the kept features each text has, beside ``columns``."""
+def _find_kept(known: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places in ``known`` (sorted) of each text's features, how often it has
+    them, how many it has, and its words."""
+    rows, found = text_features(texts)
+    place = np.searchsorted(known, found)
+    hit = known[np.minimum(place, len(known) - 1)] == found if len(known) else np.zeros(len(found), bool)
+    rows, place, times = _distinct(rows[hit], place[hit].astype(np.uint64))
+    return place.astype(np.int64), times, np.bincount(rows, minlength=len(texts)), np.bincount(words_of(texts).row, minlength=len(texts))
 
-    def rows_of(batches):
-        known = np.sort(kept.value)
+
+def _examples(kept):
+    def examples(batches):
         for batch in batches:
             at = 0
             for _, part in slices(batch.column("text")):
-                rows, found = text_features(part)
-                place = np.searchsorted(known, found)
-                hit = known[np.minimum(place, len(known) - 1)] == found if len(known) else np.zeros(len(found), bool)
-                rows, place = _distinct(rows[hit], place[hit].astype(np.uint64))
-                ends = np.searchsorted(rows, np.arange(len(part) + 1))
-                n_words = np.bincount(words_of(part).row, minlength=len(part))
-                rest = {c: batch.column(c).slice(at, len(part)) for c in columns}
-                yield pa.record_batch(rest | {"words": pa.array(n_words), "has": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place.astype(np.int32)))})
+                has, times, per_text, words = _find_kept(kept.value, part)
+                ends = pa.array(np.concatenate([[0], np.cumsum(per_text)]).astype(np.int32))
+                has, times = (pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (has, times))
+                yield pa.record_batch({"grade": batch.column("grade").slice(at, len(part)), "words": pa.array(words), "has": has, "times": times})
                 at += len(part)
 
-    return rows_of
+    return examples
+
+
+def sparse_rows(has: np.ndarray, times: np.ndarray, per_text: np.ndarray, words: np.ndarray, length_feature: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, feature, value) of texts: how often each has a feature, up to eight
+    times, and its thousands of words as one more feature."""
+    at = np.arange(len(words))
+    return (
+        np.concatenate([np.repeat(at, per_text), at]), np.concatenate([has, np.full(len(words), length_feature)]).astype(np.int64),
+        np.concatenate([np.minimum(times, 8), words / 1000]).astype(float),
+    )
 
 
 class OrdinalModel:
     def __init__(self, weights: np.ndarray, thresholds: np.ndarray):
         self.weights, self.thresholds = weights, thresholds
 
-    def severity(self, rows: np.ndarray, has: np.ndarray, n: int) -> np.ndarray:
+    def severity(self, rows: np.ndarray, has: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
         """The expected grade: the sum over the steps of ``P(grade > j)``."""
-        total = np.bincount(rows, self.weights[has], minlength=n)
+        total = np.bincount(rows, self.weights[has] * values, minlength=n)
         return (1 / (1 + np.exp(self.thresholds[None] - total[:, None]))).sum(1)
 
 
-def train_ordinal_model(rows: np.ndarray, has: np.ndarray, grades: np.ndarray, features: int, rounds: int = 400, rate: float = 0.2, decay: float = 1e-4) -> OrdinalModel:
-    """Maximum likelihood by gradient steps scaled per parameter.  ``rows`` and
-    ``has`` list the features of each text; grades run from 0 upwards."""
+def train_ordinal_model(rows: np.ndarray, has: np.ndarray, values: np.ndarray, grades: np.ndarray, features: int, rounds: int = 600, rate: float = 0.5, decay: float = 3e-6) -> OrdinalModel:
+    """Maximum likelihood by gradient steps scaled per parameter.  ``rows``,
+    ``has`` and ``values`` list the features of each text; grades run from 0 up."""
     steps = max(1, int(grades.max(initial=0)))
     weights, first, gaps = np.zeros(features), 1.0, np.zeros(steps - 1)
     past = np.full(features + steps, 1e-8)
     for _ in range(rounds):
         thresholds = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
-        total = np.bincount(rows, weights[has], minlength=len(grades))
+        total = np.bincount(rows, weights[has] * values, minlength=len(grades))
         below = np.concatenate([np.zeros((len(grades), 1)), 1 / (1 + np.exp(total[:, None] - thresholds)), np.ones((len(grades), 1))], 1)
         at = np.arange(len(grades))
         low, high = below[at, grades], below[at, grades + 1]
@@ -106,7 +123,7 @@ def train_ordinal_model(rows: np.ndarray, has: np.ndarray, grades: np.ndarray, f
         by_total = slope_low - slope_high
         by_threshold = np.bincount(grades, slope_high, minlength=steps + 1)[:steps] - np.bincount(grades, slope_low, minlength=steps + 1)[1:]
         down = np.cumsum(by_threshold[::-1])[::-1]
-        gradient = np.concatenate([np.bincount(has, by_total[rows], minlength=features), [down[0]], down[1:] * np.exp(gaps)]) / max(1, len(grades))
+        gradient = np.concatenate([np.bincount(has, by_total[rows] * values, minlength=features), [down[0]], down[1:] * np.exp(gaps)]) / max(1, len(grades))
         gradient[:features] -= decay * weights
         past += gradient**2
         step = rate * gradient / np.sqrt(past)
@@ -124,43 +141,41 @@ def graded(words: np.ndarray, hits: np.ndarray, toxic: np.ndarray) -> np.ndarray
     return np.where(toxic > 0, 1 + (share > middle), 0)
 
 
-def _severity(parts):
+def _with_severity(kept, parts):
     def severity(batches):
         model = OrdinalModel(*parts.value)
         for batch in batches:
-            has = batch.column("has")
-            rows = np.repeat(np.arange(batch.num_rows), has.value_lengths().to_numpy())
-            yield pa.record_batch(
-                {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "severity": pa.array(model.severity(rows, has.flatten().to_numpy(), batch.num_rows))}
-            )
+            at = 0
+            for _, part in slices(batch.column("text")):
+                found = sparse_rows(*_find_kept(kept.value, part), len(model.weights) - 1)
+                yield batch.slice(at, len(part)).append_column("severity", pa.array(model.severity(*found, len(part))))
+                at += len(part)
 
     return severity
 
 
-def toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame, rows: int = MODEL_ROWS) -> DataFrame:
-    """``documents(doc_id, text)`` -> ``(doc_id, text_key, severity, toxic)``: the
-    expected grade from 0 to 2, and whether it is nearer to a toxic grade than to
-    clean.  ``text_key`` is ``xxhash64(text)``.
+def with_severity(spark: SparkSession, documents: DataFrame, labels: DataFrame, rows: int = MODEL_ROWS) -> DataFrame:
+    """``documents(doc_id, text, ...)`` with a column ``severity``, which replaces any
+    of that name: the expected grade, from 0 to 2.  ``TOXIC`` and above is toxic.
 
     Learned from ``labels(doc_id, toxic)`` of at most ``rows`` documents, chosen by
     a hash of their id.  Null labels and ids are left out; null and empty texts are
     clean, and without toxic examples every text is.
     """
-    docs = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("grade")).orderBy(F.xxhash64("doc_id"), "grade").limit(rows)
-    examples = docs.join(F.broadcast(known), "doc_id").select("doc_id", "text", "grade")
+    examples = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "grade")
     counts = examples.mapInArrow(_labelled_features, "feature long, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # Often enough in toxic texts, and rare in clean ones even against noise.
     telling = counts.where("toxic >= 3 and toxic > 4 * clean").orderBy(F.desc(F.col("toxic") - 4 * F.col("clean")), "feature").limit(KEPT_FEATURES)
     features = np.sort(np.array([r["feature"] for r in telling.select("feature").collect()], np.int64).view(np.uint64))
     kept = spark.sparkContext.broadcast(features)
 
-    sample = examples.mapInArrow(_kept(kept, ["grade"]), "grade long, words long, has array<int>").toPandas()
+    sample = examples.mapInArrow(_examples(kept), "grade long, words long, has array<int>, times array<int>").toPandas()
     hits = sample["has"].map(len).to_numpy(np.int64)
-    grades = graded(sample["words"].to_numpy(np.int64), hits, sample["grade"].to_numpy(np.int64))
-    has = np.concatenate([np.empty(0, np.int64), *sample["has"]]).astype(np.int64)
-    model = train_ordinal_model(np.repeat(np.arange(len(hits)), hits), has, grades, len(features))
+    words = sample["words"].to_numpy(np.int64)
+    grades = graded(words, hits, sample["grade"].to_numpy(np.int64))
+    has, times = (np.concatenate([np.empty(0, np.int64), *sample[c]]).astype(np.int64) for c in ("has", "times"))
+    model = train_ordinal_model(*sparse_rows(has, times, hits, words, len(features)), grades, len(features) + 1)
     parts = spark.sparkContext.broadcast((model.weights, model.thresholds))
-    found = docs.mapInArrow(_kept(kept, ["doc_id", "text_key"]), "doc_id long, text_key long, words long, has array<int>")
-    scored = found.mapInArrow(_severity(parts), "doc_id long, text_key long, severity double")
-    return scored.withColumn("toxic", F.col("severity") >= 0.5)
+    docs = documents.drop("severity")
+    return docs.mapInArrow(_with_severity(kept, parts), T.StructType([*docs.schema, T.StructField("severity", T.DoubleType())]))
