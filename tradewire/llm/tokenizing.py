@@ -8,6 +8,7 @@ result for its later tasks.
 
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -15,7 +16,7 @@ from tradewire.llm.staging import by_value, worker_state
 
 by_value(__name__)
 
-KEPT_CHUNKS = 1_200_000  # a worker forgets all chunks beyond this many
+KEPT_CHUNKS = 1_500_000  # a worker forgets all chunks beyond this many
 #: White space as the tokenizers' own patterns see it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
@@ -42,25 +43,42 @@ class ChunkedTokenizer:
         #: Special strings are cut out of a text before anything else, which can
         #: join the white space around them; such texts are encoded whole.
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)").search
+        #: Letters followed by punctuation: always separate tokens.  Apostrophes
+        #: are left out, since contractions join them to letters.
+        self.two_parts = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]+)").fullmatch
+        self.folds_case = "Lowercase()" in str(self.tokenizer.normalizer)
+        self.drops_spaces = self.tokenizer.encode(" a").ids == self.tokenizer.encode("a").ids
         self.known: dict[str, bytes] = {}
 
     def chunks(self, text: str) -> list[str]:
         """In plain text every space belongs to the word after it."""
-        if self.unplain(text):
+        if self.unplain(text) or "\0" in text:
             return self.pattern(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]]
+        return text.split(" ") if self.drops_spaces else text.replace(" ", "\0 ").split("\0")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        return [array(code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Add chunks to those known.  A word with punctuation, or in capitals that
+        the tokenizer drops, is put together from parts that are often known."""
+        parts = {}
+        for chunk in new:
+            found = self.two_parts(chunk)
+            pieces = found.groups() if found else (chunk,)
+            parts[chunk] = [p.lower() for p in pieces] if self.folds_case and chunk.isascii() else pieces
+        missing = list({p for pieces in parts.values() for p in pieces}.difference(self.known))
+        for i in range(0, len(missing), 20_000):
+            self.known.update(zip(missing[i : i + 20_000], self._encode(missing[i : i + 20_000])))
+        for chunk, pieces in parts.items():
+            self.known[chunk] = b"".join([self.known[p] for p in pieces])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         chunks = [None if self.special(t) else self.chunks(t) for t in texts]
         if len(self.known) > KEPT_CHUNKS:
             self.known.clear()
-        new = list({c for found in chunks if found for c in found if c not in self.known})
-        for i in range(0, len(new), 20_000):
-            self.known.update(zip(new[i : i + 20_000], self._encode(new[i : i + 20_000])))
+        self._learn(set().union(*filter(None, chunks)).difference(self.known))
         known = self.known.__getitem__
         return [self._encode([t])[0] if found is None else b"".join(map(known, found)) for t, found in zip(texts, chunks)]
 
