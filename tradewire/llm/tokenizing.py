@@ -26,6 +26,13 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies write bytes: printable ones as themselves, the
+    others as the characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+
+
 class ChunkedTokenizer:
     """``encode`` gives each text's ids, as the ``tokenizers`` library does
     without added special tokens, as little-endian bytes of ``dtype``."""
@@ -48,6 +55,14 @@ class ChunkedTokenizer:
         self.two_parts = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]+)").fullmatch
         self.folds_case = "Lowercase()" in str(self.tokenizer.normalizer)
         self.drops_spaces = self.tokenizer.encode(" a").ids == self.tokenizer.encode("a").ids
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
+        #: Letters, perhaps after a space, are one word to every step before the
+        #: merges, so the merge model alone can encode them, several times faster.
+        self.letters = re.compile(" ?([A-Za-zÀ-ÖØ-öø-ÿ]+)").fullmatch
+        self.byte_letters = _byte_letters()
+        self.merges = self.tokenizer.model
+        probe = ["a", " Ab", " Élan", "THE", " straße"]
+        self.merges_alone = [self._merge(p) for p in probe] == self._encode(probe)
         self.known: dict[str, bytes] = {}
 
     def chunks(self, text: str) -> list[str]:
@@ -57,22 +72,37 @@ class ChunkedTokenizer:
         return text.split(" ") if self.drops_spaces else text.replace(" ", "\0 ").split("\0")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        code = "H" if self.dtype.itemsize == 2 else "I"
-        return [array(code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(self.code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _merge(self, word: str) -> bytes:
+        word = word.lower() if self.folds_case else word
+        word = (word.lstrip(" ") if self.drops_spaces else word).encode().decode("latin-1").translate(self.byte_letters)
+        return array(self.code, [t.id for t in self.merges.tokenize(word)]).tobytes()
 
     def _learn(self, new: set[str]) -> None:
-        """Add chunks to those known.  A word with punctuation, or in capitals that
-        the tokenizer drops, is put together from parts that are often known."""
-        parts = {}
-        for chunk in new:
-            found = self.two_parts(chunk)
-            pieces = found.groups() if found else (chunk,)
-            parts[chunk] = [p.lower() for p in pieces] if self.folds_case and chunk.isascii() else pieces
-        missing = list({p for pieces in parts.values() for p in pieces}.difference(self.known))
-        for i in range(0, len(missing), 20_000):
-            self.known.update(zip(missing[i : i + 20_000], self._encode(missing[i : i + 20_000])))
-        for chunk, pieces in parts.items():
-            self.known[chunk] = b"".join([self.known[p] for p in pieces])
+        """Add chunks to those known; a word with punctuation is put together from
+        the two."""
+        known, merge, letters = self.known, self._merge, self.letters
+        rest = new
+        if self.merges_alone:
+            rest = []
+            for chunk in new:
+                if letters(chunk):
+                    known[chunk] = merge(chunk)
+                else:
+                    rest.append(chunk)
+        whole = []
+        for chunk in rest:
+            parts = self.merges_alone and self.two_parts(chunk)
+            if parts:
+                word, marks = parts.groups()
+                if marks not in known:
+                    known[marks] = self._encode([marks])[0]
+                known[chunk] = (known.get(word) or merge(word)) + known[marks]
+            else:
+                whole.append(chunk)
+        for i in range(0, len(whole), 20_000):
+            known.update(zip(whole[i : i + 20_000], self._encode(whole[i : i + 20_000])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         chunks = [None if self.special(t) else self.chunks(t) for t in texts]
