@@ -14,6 +14,7 @@ import base64
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradewire.llm.staging import by_value
 from tradewire.llm.words import Hasher, slices, text_bytes
@@ -78,14 +79,14 @@ def _likeness(a: str, b: str) -> float:
     return len(a & b) / len(a | b)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
     """The fingerprint of a text column.  Null counts as empty, whose fingerprint
     is the empty string."""
     return pa.array(fingerprints_of(text), pa.string())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """The share of hashes that two fingerprints have in common, 0 to 1; two empty
     fingerprints are alike, and null has no likeness."""
