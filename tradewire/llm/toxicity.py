@@ -105,7 +105,7 @@ class OrdinalModel:
         return (1 / (1 + np.exp(self.thresholds[None] - total[:, None]))).sum(1)
 
 
-def train_ordinal_model(rows: np.ndarray, has: np.ndarray, values: np.ndarray, grades: np.ndarray, features: int, rounds: int = 600, rate: float = 0.5, decay: float = 3e-6) -> OrdinalModel:
+def train_ordinal_model(rows: np.ndarray, has: np.ndarray, values: np.ndarray, grades: np.ndarray, features: int, rounds: int = 600, rate: float = 0.5, decay: float = 2e-4) -> OrdinalModel:
     """Maximum likelihood by gradient steps scaled per parameter.  ``rows``,
     ``has`` and ``values`` list the features of each text; grades run from 0 up."""
     steps = max(1, int(grades.max(initial=0)))
@@ -166,7 +166,7 @@ def with_severity(spark: SparkSession, documents: DataFrame, labels: DataFrame,
     examples = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "grade")
     counts = examples.mapInArrow(_labelled_features, "feature long, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # Often enough in toxic texts, and rare in clean ones even against noise.
-    telling = counts.where("toxic >= 3 and toxic > 4 * clean").orderBy(F.desc(F.col("toxic") - 4 * F.col("clean")), "feature").limit(KEPT_FEATURES)
+    telling = counts.where("toxic >= 3 and toxic > 2 * clean").orderBy(F.desc(F.col("toxic") - 2 * F.col("clean")), "feature").limit(KEPT_FEATURES)
     features = np.sort(np.array([r["feature"] for r in telling.select("feature").collect()], np.int64).view(np.uint64))
     kept = spark.sparkContext.broadcast(features)
 
