@@ -56,7 +56,9 @@ def rank_within_groups(df: DataFrame, keys: list, order: list, partitions: int =
     added to the local number."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sliced = df.repartitionByRange(n, *keys, *order).withColumn("_slice", F.spark_partition_id())
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order)))
+    # Both sides of the join below need the same slices, and range partitioning
+    # samples anew each time it runs, so the slices are stored once.
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order))).checkpoint()
     counts = local.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -71,12 +73,14 @@ def number_raw_copies(copies: DataFrame, existing: DataFrame) -> DataFrame:
     get t = k, k+1, ...; the name is the id for t = 0 and ``id(t-1)`` after.
     The stored side is reduced to one count per key before the join, and the
     numbering is distributed (``rank_within_groups``), so an id with a very
-    large number of copies is not numbered in a single task."""
-    stored = existing.groupBy("stream", "id").agg(F.count(F.lit(1)).alias("k"))
-    ranked = rank_within_groups(copies, ["stream", "id"], ["received_at", "content"])
-    joined = ranked.join(stored, ["stream", "id"], "left").withColumn("k", F.coalesce("k", F.lit(0)))
+    large number of copies is not numbered in a single task.  Copies without an
+    id are named ``null`` and share that text's numbers."""
+    called = F.coalesce("id", F.lit("null")).alias("called")
+    stored = existing.select("stream", called).groupBy("stream", "called").agg(F.count(F.lit(1)).alias("k"))
+    ranked = rank_within_groups(copies.select("*", called), ["stream", "called"], ["received_at", "content"])
+    joined = ranked.join(stored, ["stream", "called"], "left").withColumn("k", F.coalesce("k", F.lit(0)))
     t = F.col("k") + F.col("rank") - 1
-    name = F.when(t == 0, F.col("id")).otherwise(F.concat(F.col("id"), F.lit("("), (t - 1).cast("string"), F.lit(")")))
+    name = F.when(t == 0, F.col("called")).otherwise(F.concat(F.col("called"), F.lit("("), (t - 1).cast("string"), F.lit(")")))
     return joined.select("stream", "id", name.alias("name"), "content", "received_at")
 
 
@@ -90,9 +94,9 @@ def archive_raw_messages(fix: DataFrame, xml_txt: DataFrame, existing: DataFrame
 def copy_number(name: Column, id_: Column) -> Column:
     """0 when the stored name is the id itself, n + 1 for ``id(n)``, else null."""
     suffix = F.substring(name, F.length(id_) + F.lit(1), F.length(name))
-    digits = F.regexp_extract(suffix, r"^\((\d{1,9})\)$", 1)
+    digits = F.regexp_extract(suffix, r"^\((\d{1,18})\)$", 1)
     numbered = name.startswith(F.concat(id_, F.lit("("))) & (digits != "")
-    return F.when(name == id_, F.lit(0)).when(numbered, digits.cast("int") + F.lit(1))
+    return F.when(name == id_, F.lit(0).cast("long")).when(numbered, digits.cast("long") + F.lit(1))
 
 
 def audit_raw_copies(raw: DataFrame) -> DataFrame:

@@ -122,13 +122,22 @@ def fix_xml_of(fix_text: Column) -> Column:
     return fixf.fix_xml_from_text(fix_text)
 
 
+def accepted_fix(parsed: DataFrame) -> Column:
+    """Whether a parsed row is a FIX record.  It says the same as ``outcome``
+    without reading any column of the text parse, so that parse is pruned."""
+    ok = F.col("decoded") & (F.col("format") == "FIX") & F.coalesce("fix_ok", F.lit(True))
+    if "fix_checks" in parsed.columns:
+        ok &= F.coalesce(F.col("fix_checks.checksum_ok") & F.col("fix_checks.length_ok"), F.lit(True))
+    return ok
+
+
 def fix_records(parsed: DataFrame, extra: tuple = (), with_xml: bool = True) -> DataFrame:
     """The ten-column FIX stream (plus ``extra`` columns) of a parsed DataFrame.
     ``with_xml=False`` skips rendering the XML for callers that do not read it."""
     xml = fix_xml_of(F.col("fix_text")) if with_xml else F.lit(None).cast("string")
     return rows_where(
         parsed,
-        F.col("outcome") == "FIX",
+        accepted_fix(parsed),
         F.col("guid").alias("id"),
         *fix_tags(F.col("fix_text")),
         xml.alias("xml_message"),

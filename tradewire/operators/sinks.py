@@ -12,6 +12,7 @@ from tradewire.operators.normalize import fix_tags, fix_xml_of, parse_messages
 from tradewire.operators.republish import republish_value
 from tradewire.functions import stv as stvf
 from tradewire.schemas import DEAD_LETTER_COLUMNS, FIX_RECORD_COLUMNS, OUTCOME_COLUMNS, XML_TXT_RECORD_COLUMNS
+from tradewire.session import path_exists
 
 ARCHIVE_MAX_RECORDS = 20000
 ARCHIVE_MAX_RECORDS_FALLBACK = 2000
@@ -114,7 +115,9 @@ def feed_sinks(messages: DataFrame, out_dir: str, batch_id: int = 0, normalize:
                 timed = norm.select("received_at", "fix", "xml_txt")
                 fix = timed.filter(F.col("fix").isNotNull()).select("fix.*", "received_at")
                 xt = timed.filter(F.col("xml_txt").isNotNull()).select("xml_txt.*", "received_at")
-                stored = existing_raw if existing_raw is not None else norm.sparkSession.createDataFrame([], "stream string, id string")
+                stored = earlier_raw_copies(norm.sparkSession, f"{out_dir}/raw_archive", batch_id)
+                if existing_raw is not None:
+                    stored = stored.unionByName(existing_raw.select("stream", "id"))
                 append_raw_copies(archive.raw_copies(fix, xt), stored, f"{out_dir}/raw_archive", batch_id)
         if "index" in sinks:
             docs = index.index_documents(out["FIX"], out["XML_TXT"])
@@ -186,6 +189,8 @@ def read_index_bulk(spark: SparkSession, base: str) -> DataFrame:
     """The bulk files read back: one row per (action, document) pair."""
     files = spark.read.text(base, wholetext=True)
     lines = F.split(F.regexp_replace(F.col("value"), "\n\\z", ""), "\n", -1)
+    if "index_name" not in files.columns:  # nothing was indexed, so no folder names an index
+        files = files.withColumn("index_name", F.lit(None).cast("string"))
     pairs = files.select(
         "index_name",
         F.inline(
@@ -204,6 +209,15 @@ def count_index_bulk(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(base).agg((F.count(F.lit(1)) / 2).cast("long").alias("records"))
 
 
+def earlier_raw_copies(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """(stream, id) of the copies that batches before this one added.  A retried
+    batch doesn't see its own first attempt, so it gives the same names."""
+    schema = "id string, stream string, batch_id long"
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema).select("stream", "id")
+    return spark.read.schema(schema).parquet(table).where(F.col("batch_id") < batch_id).select("stream", "id")
+
+
 def append_raw_copies(copies: DataFrame, existing: DataFrame, table: str, batch_id: int = 0) -> DataFrame:
     """Number new raw copies after the stored ones and append them to the raw
     archive table (partitioned by stream).  ``existing`` must hold the archive

@@ -10,22 +10,19 @@ from pyspark.sql import functions as F
 
 from tradewire.functions import fix as fixf
 from tradewire.functions import fix_dictionary as fixd
-from tradewire.operators.normalize import fix_records, fix_tags, rows_where
+from tradewire.operators.normalize import accepted_fix, fix_records, fix_tags, rows_where
 from tradewire.operators import sinks
-from tradewire.operators.normalize import decode_envelopes
-from tradewire.plans.tables import envelopes, parsed_envelopes, spread
+from tradewire.operators.normalize import decode_envelopes, parse_envelopes
+from tradewire.plans.tables import envelopes, parsed_envelopes, spread, table_path
 from tradewire.session import run_dir
 from tradewire.schemas import FIX_RECORD_COLUMNS
-
-
-def good_fix():
-    return F.col("outcome") == "FIX"
+from tradewire.sources.landing import read_envelopes
 
 
 def fix_field_rows(parsed: DataFrame) -> DataFrame:
     """One row per field of every well-formed FIX message row."""
     msgs = rows_where(
-        parsed, good_fix(), F.col("guid").alias("id"), F.col("received_at"),
+        parsed, accepted_fix(parsed), F.col("guid").alias("id"), F.col("received_at"),
         fixf.fix_field_array(F.col("fix_pieces")).alias("fields"),
     )
     return msgs.select("id", "received_at", F.inline(fixf.with_occurrence(F.col("fields")))).select(
@@ -58,7 +55,7 @@ def fix_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_tags(parsed: DataFrame, occurrence: str = "first") -> DataFrame:
     return rows_where(
-        parsed, good_fix(), F.col("guid").alias("id"), F.col("received_at"), *fix_tags(F.col("fix_text"), occurrence)
+        parsed, accepted_fix(parsed), F.col("guid").alias("id"), F.col("received_at"), *fix_tags(F.col("fix_text"), occurrence)
     )
 
 
@@ -76,7 +73,7 @@ def fix_to_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every well-formed FIX message rendered as header, body and trailer XML."""
     p = parsed_envelopes(spark, tables_dir)
     return rows_where(
-        p, good_fix(), F.col("guid").alias("id"), F.col("received_at"),
+        p, accepted_fix(p), F.col("guid").alias("id"), F.col("received_at"),
         fixf.fix_xml_from_text(F.col("fix_text")).alias("xml_message"),
     )
 
@@ -100,7 +97,7 @@ def fix_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     LegSecurityType (609)."""
     p = parsed_envelopes(spark, tables_dir)
     msgs = rows_where(
-        p, good_fix(), F.col("guid").alias("id"), F.col("received_at"),
+        p, accepted_fix(p), F.col("guid").alias("id"), F.col("received_at"),
         fixf.fix_field_array(F.col("fix_pieces")).alias("fields"),
     )
     msgs = msgs.select(
@@ -229,7 +226,7 @@ def top_senders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 def _field_messages(parsed: DataFrame) -> DataFrame:
     return rows_where(
-        parsed, good_fix(), F.col("guid").alias("id"), F.col("received_at"),
+        parsed, accepted_fix(parsed), F.col("guid").alias("id"), F.col("received_at"),
         fixf.fix_field_array(F.col("fix_pieces")).alias("fields"),
     )
 
@@ -267,7 +264,7 @@ def fix_integrity_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     engines need attention)."""
     p = parsed_envelopes(spark, tables_dir)
     rows = rows_where(
-        p, good_fix(), fixf.fix_tag_value(F.col("fix_text"), "49").alias("tag49"), F.col("fix_text"),
+        p, accepted_fix(p), fixf.fix_tag_value(F.col("fix_text"), "49").alias("tag49"), F.col("fix_text"),
     )
     checks = rows.withColumn("c", fixf.fix_trailer_checks(F.col("fix_text")))
     return checks.groupBy("tag49").agg(
@@ -275,3 +272,38 @@ def fix_integrity_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(~F.col("c.checksum_ok"), 1)).alias("bad_checksum"),
         F.count(F.when(~F.col("c.length_ok"), 1)).alias("bad_length"),
     )
+
+
+SEQUENCE_BLOCK = 100_000
+
+
+def fix_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message sequence numbers (tag 34) that are missing or repeated per sender
+    and target, to find lost or replayed messages.
+
+    Numbers are compared within blocks of ``SEQUENCE_BLOCK``, then block by
+    block, so a pair that sends most of the messages is spread over tasks."""
+    sessions = read_envelopes(spark, table_path(tables_dir, "fix_sessions"))
+    parsed = parse_envelopes(spread(spark, sessions))
+    value = lambda tag: fixf.fix_tag_value(F.col("fix_text"), tag)
+    rows = rows_where(
+        parsed, accepted_fix(parsed), F.col("guid"), F.coalesce(value("49"), F.lit("")).alias("sender"),
+        F.coalesce(value("56"), F.lit("")).alias("target"), value("34").alias("number"),
+    )
+    pair = ["sender", "target"]
+    seen = rows.where(F.col("number").rlike("^[0-9]{1,18}\\z")).withColumn("number", F.col("number").cast("long"))
+    # Distinct ids are counted from one row per id, not gathered per number.
+    per_id = seen.groupBy(*pair, "number", "guid").agg(F.count(F.lit(1)).alias("n"))
+    numbers = per_id.groupBy(*pair, "number").agg(F.sum("n").alias("deliveries"), F.count("guid").alias("ids"))
+    numbers = numbers.withColumn("block", F.floor(F.col("number") / SEQUENCE_BLOCK))
+    repeated = numbers.where("deliveries > 1").select(
+        *pair, F.lit("repeated").alias("kind"), F.col("number").alias("first_seq"), F.col("number").alias("last_seq"), "deliveries", "ids"
+    )
+    inside = numbers.select(*pair, "number", F.lead("number").over(Window.partitionBy(*pair, "block").orderBy("number")).alias("next"))
+    ends = numbers.groupBy(*pair, "block").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+    between = ends.select(*pair, F.col("high").alias("number"), F.lead("low").over(Window.partitionBy(*pair).orderBy("block")).alias("next"))
+    missing = inside.union(between).where("next > number + 1").select(
+        *pair, F.lit("missing").alias("kind"), (F.col("number") + 1).alias("first_seq"), (F.col("next") - 1).alias("last_seq"),
+        F.lit(0).cast("long").alias("deliveries"), F.lit(0).cast("long").alias("ids"),
+    )
+    return missing.union(repeated)

@@ -15,6 +15,7 @@ from tradewire.operators.normalize import decode_envelopes, fix_records, xml_txt
 from tradewire.plans.envelope_queries import path_sources
 from tradewire.plans.tables import envelopes, parsed_envelopes, spread, table, table_path
 from tradewire.schemas import ENVELOPE_COLUMNS, OUTCOME_COLUMNS, XML_TXT_RECORD_COLUMNS
+from tradewire.schemas import RAW_ARCHIVE_SCHEMA
 from tradewire.session import run_dir
 from tradewire.sources.kafka import read_kafka_records
 from tradewire.sources.landing import read_bare_text, read_envelopes, union_paths, wrap_text_messages
@@ -121,7 +122,7 @@ def archive_raw_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     copies = archive.raw_copies(fix_records(p, extra, with_xml=False), xml_txt_records(p, extra))
     stored = table(spark, tables_dir, "raw_archive")
     sinks.append_raw_copies(copies, stored, f"{out}/raw_archive")
-    return spark.read.parquet(f"{out}/raw_archive").select("stream", "id", "name", "content")
+    return spark.read.schema(RAW_ARCHIVE_SCHEMA).parquet(f"{out}/raw_archive").select("stream", "id", "name", "content")
 
 
 def index_bulk_export(spark: SparkSession, tables_dir: str, bulk_size: int = 5) -> DataFrame:

@@ -90,8 +90,8 @@ RAW_ARCHIVE_AUDIT_SQL = r"""
 WITH c AS (
   SELECT stream, id, name, strlen(content) AS bytes, written_at,
          CASE WHEN name = id THEN 0
-              WHEN starts_with(name, id || '(') AND regexp_full_match(substr(name, length(id) + 1), '\(\d{1,9}\)')
-              THEN CAST(substr(name, length(id) + 2, length(name) - length(id) - 2) AS INTEGER) + 1 END AS copy_no
+              WHEN starts_with(name, id || '(') AND regexp_full_match(substr(name, length(id) + 1), '\(\d{1,18}\)')
+              THEN CAST(substr(name, length(id) + 2, length(name) - length(id) - 2) AS BIGINT) + 1 END AS copy_no
   FROM raw_archive),
 g AS (
   SELECT stream, id, count(*) AS copies,
