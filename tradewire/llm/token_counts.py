@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewire.llm.staging import by_value, worker_state
-from tradewire.llm.tokenizing import KEPT_CHUNKS, chunked_tokenizer, tokenizer_path
+from tradewire.llm.tokenizing import KEPT_CHARACTERS, KEPT_CHUNKS, chunked_tokenizer, tokenizer_path
 from tradewire.llm.words import slices
 
 by_value(__name__)
@@ -49,13 +49,16 @@ class PieceCounter:
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.chunks = re.compile("(?<=[!-~À-ɏ]) (?=[!-~À-ɏ])").split
         self.known: dict[str, int] = {}
+        self.characters = 0
 
     def count(self, texts: list[str]) -> list[int]:
         chunks = [self.chunks(t) for t in texts]
-        if len(self.known) > KEPT_CHUNKS:
+        if len(self.known) > KEPT_CHUNKS or self.characters > KEPT_CHARACTERS:
             self.known.clear()
+            self.characters = 0
         for batch in _balanced(list({c for found in chunks for c in found if c not in self.known})):
             self.known.update(zip(batch, map(len, self.model.encode(batch, num_threads=1))))
+            self.characters += sum(map(len, batch))
         known = self.known.__getitem__
         return [sum(map(known, found)) for found in chunks]
 

@@ -16,7 +16,8 @@ from tradewire.llm.staging import by_value, worker_state
 
 by_value(__name__)
 
-KEPT_CHUNKS = 1_500_000  # a worker forgets all chunks beyond this many
+#: A worker forgets all chunks beyond this many, or beyond this many characters.
+KEPT_CHUNKS, KEPT_CHARACTERS = 500_000, 16 << 20
 #: White space as the tokenizers' own patterns see it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
@@ -64,6 +65,7 @@ class ChunkedTokenizer:
         probe = ["a", " Ab", " Élan", "THE", " straße"]
         self.merges_alone = [self._merge(p) for p in probe] == self._encode(probe)
         self.known: dict[str, bytes] = {}
+        self.characters = 0
 
     def chunks(self, text: str) -> list[str]:
         """In plain text every space belongs to the word after it."""
@@ -106,9 +108,12 @@ class ChunkedTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         chunks = [None if self.special(t) else self.chunks(t) for t in texts]
-        if len(self.known) > KEPT_CHUNKS:
+        if len(self.known) > KEPT_CHUNKS or self.characters > KEPT_CHARACTERS:
             self.known.clear()
-        self._learn(set().union(*filter(None, chunks)).difference(self.known))
+            self.characters = 0
+        new = set().union(*filter(None, chunks)).difference(self.known)
+        self.characters += sum(map(len, new))
+        self._learn(new)
         known = self.known.__getitem__
         return [self._encode([t])[0] if found is None else b"".join(map(known, found)) for t, found in zip(texts, chunks)]
 
