@@ -249,10 +249,28 @@ def test_repeating_groups_and_dictionary(spark):
         fixd.missing_required(F.transform("fields", lambda f: f["tag"]), F.lit("AE")).alias("missing"),
         fixd.group_count_errors(F.col("fields")).alias("errors"),
     ).first()
-    assert set(row["missing"]) == {"571", "17", "55", "32", "31", "75", "60", "552"}
+    assert set(row["missing"]) == {"571", "570", "55", "32", "31", "75", "60", "552"}
     assert row["errors"] == []
 
 
+def test_parties_of_each_side_are_groups_of_their_own(spark):
+    from tradewire.functions import fix as fixf
+    from tradewire.functions import fix_dictionary as fixd
+
+    # A made-up trade report with one party, which has a sub-ID, on each of two sides.
+    side = "54={0}\x0137=O{0}\x01453=1\x01448=P{0}\x01447=D\x01452=1\x01802=1\x01523=desk\x01803=2\x011=ACC{0}\x01"
+    msg = "8=FIX.4.4\x019=5\x0135=AE\x01552=2\x01" + side.format(1) + side.format(2) + "10=000"
+    p = parse_envelopes(env(spark, [("G1", None, "FIX", msg)]))
+    fields = p.select(fixf.fix_field_array(F.col("fix_pieces")).alias("fields"))
+    groups = fields.select(F.inline(fixd.group_instances(F.col("fields")))).collect()
+    parties = [g for g in groups if g["group"] == "parties"]
+    assert [[f["tag"] for f in g["fields"]] for g in parties] == [["448", "447", "452", "802", "523", "803"]] * 2
+    assert [(g["declared"], g["instance"]) for g in parties] == [(1, 1)] * 2 and parties[0]["count_pos"] != parties[1]["count_pos"]
+    sides = [[f["value"] for f in g["fields"]] for g in groups if g["group"] == "sides"]
+    assert [(s[0], s[-1]) for s in sides] == [("1", "ACC1"), ("2", "ACC2")]
+    assert fields.select(fixd.group_count_errors(F.col("fields"))).first()[0] == []
+
+
 def test_ranking_splits_a_hot_group(spark):
     hot = spark.range(5000).select(F.lit("HOT").alias("id"), (F.col("id") * 7 % 5000).alias("t"))
     cold = spark.range(300).select(F.concat(F.lit("C"), (F.col("id") % 30).cast("string")).alias("id"), F.col("id").alias("t"))

@@ -109,6 +109,8 @@ def feed_sinks(messages: DataFrame, out_dir: str, batch_id: int = 0, normalize:
                 write_republished(payloads, republish_target, batch_id)
             else:
                 write_outbox(payloads, f"{out_dir}/outbox", batch_id)
+        if "republish_by_path" in sinks:
+            write_path_outboxes(norm, f"{out_dir}/outboxes", batch_id)
         if "archive" in sinks:
             write_rolling_archive(out["FIX"], out["XML_TXT"], f"{out_dir}/archive", batch_id, max_records, inline_raw)
             if archive_raw:
@@ -136,6 +138,16 @@ def write_outbox(payloads: DataFrame, outbox: str, batch_id: int = 0) -> None:
     write_batch(payloads.select("value"), outbox, batch_id)
 
 
+def write_path_outboxes(norm: DataFrame, outboxes: str, batch_id: int = 0) -> None:
+    """An outbox per input path (``path=N/batch_id=M``) for the records of a
+    normalized batch, so a consumer reads only its own path's messages.  A retried
+    batch replaces its own folders and no others."""
+    of = lambda name: F.when(F.col("fix").isNotNull(), F.col(f"fix.{name}")).otherwise(F.col(f"xml_txt.{name}"))
+    records = norm.where("fix is not null or xml_txt is not null")
+    messages = records.select(republish_value(of("xml_message"), of("raw_message")).alias("value"), "path", F.lit(int(batch_id)).alias("batch_id"))
+    messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("path", "batch_id").parquet(outboxes)
+
+
 def kafka_producer_options(bootstrap_servers: str, topic: str) -> dict:
     """Producer settings of the republish topic: gzip-compressed batches."""
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "kafka.compression.type": "gzip"}

@@ -235,7 +235,8 @@ def fix_dictionary_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each good FIX message checked against a FIX 4.4 dictionary subset:
     required header, body (per MsgType) and trailer fields that are missing,
     fields whose value does not fit the field's type, and repeating groups
-    whose NumInGroup does not match the instances present."""
+    whose NumInGroup does not match the instances present.  ``valid`` is null for
+    a message without errors whose type has no list of required fields here."""
     msgs = _field_messages(parsed_envelopes(spark, tables_dir))
     msgs = msgs.withColumn("tags", F.transform("fields", lambda f: f["tag"])).withColumn(
         "msg_type", F.try_element_at(F.filter("fields", lambda f: f["tag"] == "35"), F.lit(1))["value"]
@@ -246,8 +247,8 @@ def fix_dictionary_validation(spark: SparkSession, tables_dir: str) -> DataFrame
         F.array_distinct(fixd.badly_typed(F.col("fields"))).alias("bad_types"),
         fixd.group_count_errors(F.col("fields")).alias("group_errors"),
     )
-    valid = (F.size("missing_fields") == 0) & (F.size("bad_types") == 0) & (F.size("group_errors") == 0)
-    return checked.withColumn("valid", valid)
+    clean = (F.size("missing_fields") == 0) & (F.size("bad_types") == 0) & (F.size("group_errors") == 0)
+    return checked.withColumn("valid", F.when(~clean, F.lit(False)).when(fixd.type_checked(F.col("msg_type")), F.lit(True)))
 
 
 def fix_repeating_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,6 +96,13 @@ def republish_to_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_tables(spark, out, "outbox").select("value")
 
 
+def republish_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Republish every normalized record to the outbox of the path it came in on;
+    returns all outboxes as (path, value)."""
+    out = _feed(spark, tables_dir, "republish_by_path", sinks=("republish_by_path",))
+    return spark.read.schema("value string, path int").parquet(f"{out}/outboxes").select("path", "value")
+
+
 def republish_kafka_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalize the input topic and send each record's republish text, unkeyed,
     to the output topic (here its file export); returns what was sent."""
