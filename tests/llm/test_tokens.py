@@ -1,7 +1,9 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer
 from tradewire.llm.packing import hilbert_key, pack_documents
 from tradewire.llm.token_counts import token_counts
 from tradewire.llm.token_files import decode, encode, read_token_files, write_token_files
-from tradewire.llm.tokenizing import tokenizer_path
+from tradewire.llm.tokenizing import ChunkedTokenizer, tokenizer_path
 
 
 def checksum(ids):
@@ -75,3 +77,16 @@ def test_no_documents(spark, no_documents, scratch):
     write_token_files(spark, no_documents, f"{scratch}/tokens")
     assert read_token_files(spark, f"{scratch}/tokens").count() == 0
     assert token_counts(no_documents).count() == pack_documents(spark, no_documents).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_match_the_library(name):
+    """Made-up strings full of contractions, digits, marks and white space."""
+    draw = random.Random(2)
+    letters = "aabcdestTlvrmion éüßñµª²¼\x85\xa0\n\t\x1c\x00\x7f.,'’0123  -_#$中👍"
+    texts = ["".join(draw.choices(letters[: draw.choice([20, 40, len(letters)])], k=draw.randint(0, 60))) for _ in range(5000)]
+    texts += ["".join(map(chr, draw.choices(range(256), k=8))) for _ in range(5000)]
+    texts += ["a" * 100_000, "ab " * 50_000]
+    tokenizer = ChunkedTokenizer(tokenizer_path(name))
+    got = [np.frombuffer(ids, tokenizer.dtype).tolist() for ids in tokenizer.encode(texts)]
+    assert got == [e.ids for e in Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)]

@@ -4,8 +4,12 @@ A tokenizer never merges across the boundaries used here, so a text's ids are
 those of its chunks, one after another.  Most chunks are words that the worker
 has met before: it encodes each different chunk once, in batches, and keeps the
 result for its later tasks.
+
+Plain Latin texts skip the chunks where the vocabulary allows it: a second, faster
+library with the same merges encodes them whole.
 """
 
+import json
 import os
 import re
 from array import array
@@ -21,6 +25,8 @@ KEPT_CHUNKS, KEPT_CHARACTERS = 500_000, 16 << 20
 #: White space as the tokenizers' own patterns see it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
+LATIN_SPACES = "\t\n\v\f\r \x85\xa0"
+
 
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -34,6 +40,33 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
 
 
+def _plain_encoder(path: str, tokenizer):
+    """Encodes texts in which no two white spaces meet, or None where the
+    vocabulary does not allow it.
+
+    ``tiktoken`` joins whatever two neighbours form the earliest token, whichever
+    pair the merge list names.  That is the same when the merged tokens have
+    ascending ids and each comes out whole when encoded alone.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    before = stored["pre_tokenizer"] or {}
+    if stored["normalizer"] or before.get("type") != "ByteLevel" or before["add_prefix_space"] or not before["use_regex"]:
+        return None
+    byte = {chr(b): b for b in range(256)} | {chr(c): b for b, c in _byte_letters().items()}
+    vocabulary = stored["model"]["vocab"]
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in stored["model"]["merges"]]
+    order = [vocabulary[token] for token in merged]
+    if any(a >= b for a, b in zip(order, order[1:])) or any(len(tokenizer.model.tokenize(token)) != 1 for token in merged):
+        return None
+    single = [token for token in vocabulary if len(token) == 1]
+    ranks = {bytes(map(byte.get, token)): vocabulary[token] for token in [*single, *merged]}
+    words = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+    return tiktoken.Encoding("plain", pat_str=words, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class ChunkedTokenizer:
     """``encode`` gives each text's ids, as the ``tokenizers`` library does
     without added special tokens, as little-endian bytes of ``dtype``."""
@@ -64,6 +97,7 @@ class ChunkedTokenizer:
         self.merges = self.tokenizer.model
         probe = ["a", " Ab", " Élan", "THE", " straße"]
         self.merges_alone = [self._merge(p) for p in probe] == self._encode(probe)
+        self.encode_plain = _plain_encoder(path, self.tokenizer)
         self.known: dict[str, bytes] = {}
         self.characters = 0
 
@@ -106,7 +140,24 @@ class ChunkedTokenizer:
         for i in range(0, len(whole), 20_000):
             known.update(zip(whole[i : i + 20_000], self._encode(whole[i : i + 20_000])))
 
+    def _is_plain(self, text: str) -> bool:
+        """Latin-1 only, whose letters no Unicode version changes; no special
+        strings, and no two white spaces in a row."""
+        try:
+            text.isascii() or text.encode("latin-1")
+        except UnicodeEncodeError:
+            return False
+        spaces = [s for s in LATIN_SPACES if s in text]
+        return not any(a + b in text for a in spaces for b in spaces) and not self.special(text)
+
     def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.encode_plain:
+            return self._encode_chunks(texts)
+        found = [array(self.code, self.encode_plain(t)).tobytes() if self._is_plain(t) else None for t in texts]
+        others = iter(self._encode_chunks([t for t, ids in zip(texts, found) if ids is None]))
+        return [next(others) if ids is None else ids for ids in found]
+
+    def _encode_chunks(self, texts: list[str]) -> list[bytes]:
         chunks = [None if self.special(t) else self.chunks(t) for t in texts]
         if len(self.known) > KEPT_CHUNKS or self.characters > KEPT_CHARACTERS:
             self.known.clear()
