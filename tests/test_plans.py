@@ -1,5 +1,5 @@
-"""Plan shape at scale: an input that already has enough splits is parsed
-where it is read (no extra shuffle), and the per-sender count shuffles only
+"""Plan shape at scale: messages are parsed where they are read (no extra
+shuffle), and the per-sender count shuffles only
 map-side partial aggregates."""
 
 from tradewire.plans import fix_queries
@@ -33,6 +33,10 @@ def test_many_splits_are_parsed_without_a_shuffle(spark, data_dir, scratch):
         spark.conf.set("spark.sql.files.openCostInBytes", previous_cost)
 
 
-def test_a_single_split_is_spread_over_the_cores(spark, data_dir):
-    parsed = parsed_envelopes(spark, f"{data_dir}/sf0.001")
-    assert parsed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_rows_are_dealt_over_tasks_only_where_set(spark, data_dir):
+    assert parsed_envelopes(spark, f"{data_dir}/sf0.001").rdd.getNumPartitions() == 1
+    spark.conf.set("spark.tradewire.parsePartitions", "3")
+    try:
+        assert parsed_envelopes(spark, f"{data_dir}/sf0.001").rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset("spark.tradewire.parsePartitions")

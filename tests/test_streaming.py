@@ -29,12 +29,10 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, data_dir, scratch):
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     stream = read_envelopes(spark, landing, streaming=True, max_files_per_trigger=1)
     streaming.ingest_envelope_stream(stream, out, ckpt)
-    first = sinks.read_tables(spark, out, "OUTCOMES")
-    batches = first.select("batch_id").distinct().count() if "batch_id" in first.columns else None
+    assert spark.read.parquet(f"{out}/OUTCOMES").select("batch_id").distinct().count() > 1
     got = rows(sinks.read_tables(spark, out, "OUTCOMES"), OUTCOME_COLUMNS)
     want = rows(parse_envelopes(env), OUTCOME_COLUMNS)
     assert got == want
-    assert batches is None or batches >= 1
     # A second run over the same checkpoint finds nothing new.
     again = read_envelopes(spark, landing, streaming=True, max_files_per_trigger=1)
     streaming.ingest_envelope_stream(again, out, ckpt)

@@ -42,11 +42,11 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     return judged.join(first, same, "left").select(*lines.columns, outcome.alias("outcome"))
 
 
-def migrate_text_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+def migrate_text_archive(spark: SparkSession, tables_dir: str, output: str = "") -> DataFrame:
     """Move the comma-delimited archive into typed tables: FIX lines by trade date,
     XML_TXT lines, and lines whose columns can't be trusted, unchanged.  Returns
     what became of each line."""
-    out = run_dir(spark, "migrate_text_archive")
+    out = output or run_dir(spark, "migrate_text_archive")
     line_outcomes(table(spark, tables_dir, "archive_lines")).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/lines")
     schema = "stream string, file_name string, line_no int, line string, outcome string"
     lines = spark.read.schema(schema).parquet(f"{out}/lines")

@@ -88,10 +88,10 @@ def route_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.route_by_type(envelopes(spark, tables_dir))
 
 
-def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dead_letters(spark: SparkSession, tables_dir: str, output: str = "") -> DataFrame:
     """Every envelope normalization cannot turn into a record, with stage and
     reason, written to its own dead-letter table; returns that table."""
-    out = run_dir(spark, "dead_letters")
+    out = output or run_dir(spark, "dead_letters")
     dead = dead_letter_rows(parsed_envelopes(spark, tables_dir)).select(*DEAD_LETTER_COLUMNS)
     write_batch(dead, f"{out}/DEAD", 0)
     return read_tables(spark, out, "DEAD")

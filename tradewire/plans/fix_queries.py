@@ -83,11 +83,11 @@ def normalize_fix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fix_records(parsed_envelopes(spark, tables_dir)).select(*FIX_RECORD_COLUMNS)
 
 
-def normalize_fix_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+def normalize_fix_strict(spark: SparkSession, tables_dir: str, output: str = "") -> DataFrame:
     """Normalization in strict mode: a FIX message with a wrong checksum or body
     length is written to the dead letters instead of the FIX table.  Writes
     all tables; returns the FIX table."""
-    out = run_dir(spark, "normalize_fix_strict")
+    out = output or run_dir(spark, "normalize_fix_strict")
     sinks.ingest_batch(decode_envelopes(spread(spark, envelopes(spark, tables_dir))), out, strict=True)
     return sinks.read_tables(spark, out, "FIX").select(*FIX_RECORD_COLUMNS)
 

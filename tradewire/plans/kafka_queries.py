@@ -13,11 +13,11 @@ from tradewire.sources import kafka
 READ_KAFKA_RECORDS_SQL = "SELECT * FROM kafka_records"
 
 
-def read_kafka_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_kafka_records(spark: SparkSession, tables_dir: str, output: str = "") -> DataFrame:
     """Consume the topic from the earliest offset into a landed table, saving
     the consumed offsets in the stream's checkpoint so a restart resumes where
     it stopped; returns the records, unchanged, in the broker's layout."""
-    work = run_dir(spark, "read_kafka_records")
+    work = output or run_dir(spark, "read_kafka_records")
     records = kafka.read_kafka_records(spark, path=table_path(tables_dir, "kafka_records"), streaming=True)
     land_stream(records, f"{work}/records", f"{work}/_checkpoint")
     return spark.read.parquet(f"{work}/records").drop("batch_id")

@@ -27,13 +27,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing enough tasks: a small landed file is often a single
-    split.  Large inputs already have more splits than cores and are left alone,
-    so this never adds a shuffle at scale."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal rows over ``spark.tradewire.parsePartitions`` tasks before parsing.
+
+    Off unless set: rows are parsed where they are read.  It helps where a small
+    file, read by a single task, takes long to parse."""
+    partitions = int(spark.conf.get("spark.tradewire.parsePartitions", "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:

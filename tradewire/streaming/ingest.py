@@ -14,23 +14,16 @@ from tradewire.operators import sinks
 from tradewire.operators.dedup import drop_redeliveries
 from tradewire.operators.normalize import decode_envelopes, dead_letter_rows, parse_envelopes
 from tradewire.plans.fix_queries import extract_tags
+from tradewire.plans.tables import spread
 from tradewire.sources.kafka import records_as_messages
 
 
-def spread_batch(batch: DataFrame) -> DataFrame:
-    """A micro-batch read from few files arrives in few partitions; give the
-    parsing at least one task per core.  Larger batches are left as they are."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
-
-
 def run_to_end(stream: DataFrame, process, checkpoint: str):
     """Run ``process(batch_df, batch_id)`` on every micro-batch until the source
-    has nothing new (``availableNow``), then return the finished query.  Each
-    micro-batch is spread over the cores before ``process`` sees it."""
+    has nothing new (``availableNow``), then return the finished query."""
 
     def spread_then_process(batch: DataFrame, batch_id: int) -> None:
-        process(spread_batch(batch), batch_id)
+        process(spread(batch.sparkSession, batch), batch_id)
 
     writer = stream.writeStream.foreachBatch(spread_then_process).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
