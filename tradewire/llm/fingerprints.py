@@ -3,7 +3,8 @@
 Every run of ``GRAM`` bytes is hashed, and of each ``WINDOW`` neighbouring hashes
 the smallest is kept, the rightmost of equal ones.  So any passage of at least
 ``GRAM + WINDOW - 1`` bytes that two texts share leaves a common hash in both
-fingerprints.  Case of A-Z is ignored.
+fingerprints.  With grams of 8 and windows of 16 that takes 23 bytes, about four
+words.  Case of A-Z is ignored.
 
 A fingerprint is base64 text: for each kept hash five bytes, its 32 bits and the
 distance from the position before, which a window bounds.
@@ -21,8 +22,9 @@ from tradewire.llm.words import Hasher, slices, text_bytes
 
 by_value(__name__)
 
-GRAM = 24
-WINDOW = 64  # a power of two below 256
+GRAM = 8
+WINDOW = 16  # a power of two below 256
+PIECE_BYTES = 1 << 18  # texts hashed at once: a worker holds about fifty bytes for each
 ENTRY = np.dtype([("hash", "<u4"), ("step", "u1")])
 
 
@@ -50,13 +52,15 @@ def winnow(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first = (np.cumsum(grams) - grams)[short]
         bounds = np.stack([first, first + grams[short]], 1).ravel()
         kept = np.append(kept, np.minimum.reduceat(np.append(value, np.uint64(2**64 - 1)), bounds)[::2])
-    at = np.unique((np.uint64(0xFFFFFFFF) - (kept & np.uint64(0xFFFFFFFF))).astype(np.int64))
+    at = (np.uint64(0xFFFFFFFF) - (kept & np.uint64(0xFFFFFFFF))).astype(np.int64)
+    # Within a text the kept positions never go back, so equal ones are neighbours.
+    at = np.sort(at[np.append(True, np.diff(at) != 0)[: len(at)]])
     return row[at], place[at], hashes[at].astype(np.uint32)
 
 
 def fingerprints_of(texts: pa.Array) -> list[str]:
     found = []
-    for _, part in slices(texts):
+    for _, part in slices(texts, PIECE_BYTES):
         row, position, hashes = winnow(part)
         entries = np.empty(len(row), ENTRY)
         entries["hash"] = hashes
@@ -79,6 +83,10 @@ def _likeness(a: str, b: str) -> float:
     return len(a & b) / len(a | b)
 
 
+def likenesses(a: list[str | None], b: list[str | None]) -> pa.Array:
+    return pa.array([None if x is None or y is None else _likeness(x, y) for x, y in zip(a, b)], pa.float64())
+
+
 @F.arrow_udf(T.StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
     """The fingerprint of a text column.  Null counts as empty, whose fingerprint
@@ -90,4 +98,4 @@ def fingerprint(text: pa.Array) -> pa.Array:
 def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """The share of hashes that two fingerprints have in common, 0 to 1; two empty
     fingerprints are alike, and null has no likeness."""
-    return pa.array([None if x is None or y is None else _likeness(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+    return likenesses(a.to_pylist(), b.to_pylist())
