@@ -99,3 +99,17 @@ def test_severity_finds_held_out_toxic_texts(spark, data_dir, documents):
     assert flagged[scored["toxic"] == 1].mean() > 0.8 and flagged[scored["toxic"] == 0].mean() < 0.01
     clean = with_severity(spark, documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert clean.columns == [*documents.columns, "severity"] and clean.where(clean.severity >= TOXIC).count() == 0
+
+
+def test_severity_holds_for_very_long_texts(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    held_out = docs.join(labels.where("doc_id % 3 = 0"), "doc_id").where("text != ''").orderBy("doc_id").select("text", "toxic").toPandas()
+    rows = []
+    for toxic in (0, 1):  # made up by joining labelled texts
+        words = " ".join(held_out["text"][held_out["toxic"] == toxic]).split(" ")
+        for at, n in ((0, 20_000), (9_000, 20_000), (0, 60_000)):
+            rows.append((-len(rows) - 1, " ".join((words * 9)[at : at + n]), toxic))
+    long = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    both = docs.select("doc_id", "text").union(long.select("doc_id", "text"))
+    scored = with_severity(spark, both, labels.where("doc_id % 3 != 0")).where("doc_id < 0").select("doc_id", "severity").collect()
+    assert {r.doc_id: int(r.severity >= TOXIC) for r in scored} == {i: toxic for i, _, toxic in rows}

@@ -5,9 +5,9 @@ shared by all grades; a threshold per step decides how much is needed for each:
 ``P(grade <= j) = sigmoid(threshold[j] - weights . features)``.  The severity is
 the expected grade.
 
-Features are the words and word beginnings of a text, hashed and counted, and its
-length, since long texts hold more of any word by chance.  Only features that far
-more toxic than clean texts have get a weight, so long texts gather no noise.
+Features are the words and word beginnings of a text, hashed and counted per
+thousand words, so a text's length alone never moves its severity.  Only features
+that far more toxic than clean texts have get a weight, so long texts gather no noise.
 """
 
 import numpy as np
@@ -85,14 +85,11 @@ def _examples(kept):
     return examples
 
 
-def sparse_rows(has: np.ndarray, times: np.ndarray, per_text: np.ndarray, words: np.ndarray, length_feature: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, feature, value) of texts: how often each has a feature, up to eight
-    times, and its thousands of words as one more feature."""
-    at = np.arange(len(words))
-    return (
-        np.concatenate([np.repeat(at, per_text), at]), np.concatenate([has, np.full(len(words), length_feature)]).astype(np.int64),
-        np.concatenate([np.minimum(times, 8), words / 1000]).astype(float),
-    )
+def sparse_rows(has: np.ndarray, times: np.ndarray, per_text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, feature, value) of texts: how often each has a feature per thousand
+    words, on a logarithmic scale."""
+    rows = np.repeat(np.arange(len(words)), per_text)
+    return rows, has.astype(np.int64), np.log1p(1000 * times / np.maximum(words, 1)[rows])
 
 
 class OrdinalModel:
@@ -147,7 +144,7 @@ def _with_severity(kept, parts):
         for batch in batches:
             at = 0
             for _, part in slices(batch.column("text")):
-                found = sparse_rows(*_find_kept(kept.value, part), len(model.weights) - 1)
+                found = sparse_rows(*_find_kept(kept.value, part))
                 yield batch.slice(at, len(part)).append_column("severity", pa.array(model.severity(*found, len(part))))
                 at += len(part)
 
@@ -175,7 +172,7 @@ def with_severity(spark: SparkSession, documents: DataFrame, labels: DataFrame,
     words = sample["words"].to_numpy(np.int64)
     grades = graded(words, hits, sample["grade"].to_numpy(np.int64))
     has, times = (np.concatenate([np.empty(0, np.int64), *sample[c]]).astype(np.int64) for c in ("has", "times"))
-    model = train_ordinal_model(*sparse_rows(has, times, hits, words, len(features)), grades, len(features) + 1)
+    model = train_ordinal_model(*sparse_rows(has, times, hits, words), grades, len(features))
     parts = spark.sparkContext.broadcast((model.weights, model.thresholds))
     docs = documents.drop("severity")
     return docs.mapInArrow(_with_severity(kept, parts), T.StructType([*docs.schema, T.StructField("severity", T.DoubleType())]))
