@@ -10,8 +10,8 @@ The join is exact and never compares all documents with each other:
    partner, so two partners share one of the ``n - ceil(t * n) + 1`` shingles
    that come first in one common order.  The rarest come first, which keeps
    passages that very many documents hold out of the cells.
-4. In a cell the points are packed into an R-tree: sorted by set size, eight
-   points to a leaf, each leaf bounded by its largest counts.  Leaves that
+4. In a cell the points are packed into a flat list of leaves: sorted by set size,
+   eight points to a leaf, each leaf bounded by its largest counts.  Leaves that
    cannot hold partners are skipped, then pairs of points.
 5. Surviving pairs are verified on the full shingle sets.
 
@@ -35,7 +35,7 @@ from tradewire.llm.words import shingle_sets
 by_value(__name__)
 
 GROUPS = 64  # coordinates of a point
-LEAF = 8  # points in a leaf of the tree
+LEAF = 8  # points in a leaf
 CELL_BLOCK = 2048  # larger cells are compared block by block, each pair of blocks in its own task
 SKETCH_BITS = 22  # the frequency table has 2**22 counters whatever the corpus size
 SKETCH_PART_BITS = 16
