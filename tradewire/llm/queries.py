@@ -8,9 +8,11 @@ from tradewire.llm.jaccard import near_duplicates
 from tradewire.llm.packing import pack_documents
 from tradewire.llm.pii import find_personal_data
 from tradewire.llm.quality import quality_scores
+from tradewire.llm.sharding import text_size, write_shards
 from tradewire.llm.token_counts import token_counts
 from tradewire.llm.token_files import read_token_files, write_token_files
 from tradewire.llm.toxicity import TOXIC, with_severity
+from tradewire.llm.whitening import fit_whitening, with_whitened
 from tradewire.session import run_dir
 
 
@@ -75,3 +77,26 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expected severity of toxic language in every document."""
     scored = with_severity(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return scored.select("doc_id", "severity", (F.col("severity") >= TOXIC).alias("toxic"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents into eight shards of nearly equal bytes, equal texts
+    together, and read them back: where each document went, with a checksum of its
+    text.  ``grown_shard`` is null: under this law a further shard moves any row."""
+    rows = write_shards(spark, _table(spark, tables_dir, "documents"), run_dir(spark, "shards"), shards=8)
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return rows.select(
+        "doc_id", text_size().alias("size"), checksum.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every usable embedding, a row each."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    fit = fit_whitening(spark, embeddings, components=4)
+    explained = F.array(*map(F.lit, fit.explained.tolist() if fit else [])).cast("array<double>")
+    rows = with_whitened(embeddings, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(fit.error if fit else 0.0).alias("identity_error"),
+    )
