@@ -1,5 +1,6 @@
 import random
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,31 @@ def test_windows_keep_their_rightmost_minimum():
     assert set(positions.tolist()) == want
 
 
+@cache
+def gram_hash(gram: str) -> int:
+    """The hash that a text of this gram alone keeps."""
+    return int(read_fingerprint(fingerprints_of(pa.array([gram]))[0])[0][0])
+
+
+def winnowed(text: str) -> dict[int, int]:
+    """Positions and hashes by the definition, for ASCII: each window's smallest
+    hash, the rightmost of equal ones."""
+    hashes = [gram_hash(text[i : i + GRAM]) for i in range(max(1, len(text) - GRAM + 1))] if text else []
+    windows = [range(i, min(i + WINDOW, len(hashes))) for i in range(max(1, len(hashes) - WINDOW + 1))] if text else []
+    return {i: hashes[i] for i in (min(w, key=lambda i: (hashes[i], -i)) for w in windows)}
+
+
+def test_texts_of_every_length():
+    text = "the cat sat on that cat's mat; the hat that the cat had was flat, and so on and on and on, it sat and sat."
+    long = text * 30
+    for n in range(len(text)):
+        want = winnowed(text[:n])
+        for column in ([text[:n]], [long, text[:n]], [text[:n], None, long]):
+            found = fingerprints_of(pa.array(column))[column.index(text[:n])]
+            hashes, positions = read_fingerprint(found)
+            assert dict(zip(positions.tolist(), hashes.tolist())) == want
+
+
 def test_fingerprints_of_odd_texts(spark, documents):
     marked = documents.withColumn("f", fingerprint("text"))
     assert marked.where("text is null or text = ''").select("f").distinct().collect()[0].f == ""

@@ -42,7 +42,7 @@ def winnow(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # The smallest value has the smallest hash and then the largest position.
     value = (hashes << np.uint64(32)) | (np.uint64(0xFFFFFFFF) - np.arange(len(row), dtype=np.uint64))
     least, span = value.copy(), 1
-    while span < WINDOW:
+    while span < WINDOW <= len(least):  # fewer grams in all have no whole window
         least[: len(least) - span] = np.minimum(least[: len(least) - span], least[span:])
         span *= 2
     whole = place + WINDOW <= grams[row]
@@ -99,3 +99,16 @@ def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """The share of hashes that two fingerprints have in common, 0 to 1; two empty
     fingerprints are alike, and null has no likeness."""
     return likenesses(a.to_pylist(), b.to_pylist())
+
+
+COMPARED = T.StructType().add("fingerprint", T.StringType()).add("edited_fingerprint", T.StringType()).add("near_edited", T.DoubleType()).add("near_next", T.DoubleType())
+
+
+@F.arrow_udf(COMPARED)
+def compared(text: pa.Array, edited: pa.Array, next_text: pa.Array) -> pa.Array:
+    """The fingerprints of a text and its edited version, and how alike the first is
+    to the second and to another text's.  One step instead of several: each task
+    then needs one Python worker, and no fingerprint goes from one to another."""
+    own, changed = fingerprints_of(text), fingerprints_of(edited)
+    near = likenesses(own, changed), likenesses(own, fingerprints_of(next_text))
+    return pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.array(changed, pa.string()), *near], COMPARED.names)
