@@ -20,12 +20,18 @@ from tradewire.llm.staging import by_value, worker_state
 
 by_value(__name__)
 
-#: A worker forgets all chunks beyond this many, or beyond this many characters.
-KEPT_CHUNKS, KEPT_CHARACTERS = 500_000, 16 << 20
+#: With this many chunks, or this many characters, a worker's chunks become its
+#: older ones, which it forgets the next time unless they are met again.
+KEPT_CHUNKS, KEPT_CHARACTERS = 250_000, 8 << 20
 #: White space as the tokenizers' own patterns see it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
 LATIN_SPACES = "\t\n\v\f\r \x85\xa0"
+LATIN_LETTERS, LATIN_NUMBERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe"
+WORD_END = "</w>"
+#: How vocabularies with word ends split a text, after lower-casing it.
+CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
+WORD_PATTERN = CONTRACTIONS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def tokenizer_path(name: str) -> str:
@@ -48,8 +54,6 @@ def _plain_encoder(path: str, tokenizer):
     pair the merge list names.  That is the same when the merged tokens have
     ascending ids and each comes out whole when encoded alone.
     """
-    import tiktoken
-
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
     before = stored["pre_tokenizer"] or {}
@@ -61,12 +65,46 @@ def _plain_encoder(path: str, tokenizer):
     order = [vocabulary[token] for token in merged]
     if any(a >= b for a, b in zip(order, order[1:])) or any(len(tokenizer.model.tokenize(token)) != 1 for token in merged):
         return None
+    import tiktoken
+
     single = [token for token in vocabulary if len(token) == 1]
     ranks = {bytes(map(byte.get, token)): vocabulary[token] for token in [*single, *merged]}
     words = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
     return tiktoken.Encoding("plain", pat_str=words, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+def _word_encoder(path: str, tokenizer):
+    """The same for a lower-case vocabulary whose words have their own last letters
+    (``o</w>``).  A space after every word stands for its end: no word holds one,
+    and joining it to the last letter comes first, before all merges."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    steps = [step["type"] for step in (stored["normalizer"] or {}).get("normalizers", [])]
+    splits = (stored["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    if steps != ["NFC", "Replace", "Lowercase"] or splits[0].get("pattern") != {"Regex": WORD_PATTERN} or stored["model"]["end_of_word_suffix"] != WORD_END:
+        return None
+    import tiktoken
+    from tokenizers.models import BPE
+
+    vocabulary = stored["model"]["vocab"]
+    merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in stored["model"]["merges"]]
+    merged = [a.removesuffix(WORD_END) + b for a, b in merges]
+    inside = BPE(vocabulary, [m for m in merges if not m[1].endswith(WORD_END)]).tokenize
+    whole = lambda token: len(tokenizer.model.tokenize(token.removesuffix(WORD_END)) if token.endswith(WORD_END) else inside(token)) == 1
+    first = [token for token in vocabulary if len(token.removesuffix(WORD_END)) == 1]
+    order = [max(map(vocabulary.get, first)), *(vocabulary[token] for token in merged)]
+    if any(a >= b for a, b in zip(order, order[1:])) or not all(map(whole, merged)):
+        return None
+    byte = {chr(b): b for b in range(256)} | {chr(c): b for b, c in _byte_letters().items()}
+    as_bytes = lambda token: bytes(map(byte.get, token.removesuffix(WORD_END))) + b" " * token.endswith(WORD_END)
+    # Tokens of one byte need ranks for all bytes; the space alone never comes out.
+    ranks = {as_bytes(token): vocabulary[token] for token in [*first, *merged]}
+    ranks[b" "] = len(vocabulary) + 1
+    encode = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    words = re.compile(f"{CONTRACTIONS}|[{LATIN_LETTERS}]+|[{LATIN_NUMBERS}]|[^{SPACE}{LATIN_LETTERS}{LATIN_NUMBERS}]+").findall
+    return lambda text: encode(" ".join([*words(text.lower()), ""]))
+
+
 class ChunkedTokenizer:
     """``encode`` gives each text's ids, as the ``tokenizers`` library does
     without added special tokens, as little-endian bytes of ``dtype``."""
@@ -97,8 +135,10 @@ class ChunkedTokenizer:
         self.merges = self.tokenizer.model
         probe = ["a", " Ab", " Élan", "THE", " straße"]
         self.merges_alone = [self._merge(p) for p in probe] == self._encode(probe)
-        self.encode_plain = _plain_encoder(path, self.tokenizer)
+        self.encode_words = _word_encoder(path, self.tokenizer)
+        self.encode_plain = self.encode_words or _plain_encoder(path, self.tokenizer)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.characters = 0
 
     def chunks(self, text: str) -> list[str]:
@@ -142,11 +182,13 @@ class ChunkedTokenizer:
 
     def _is_plain(self, text: str) -> bool:
         """Latin-1 only, whose letters no Unicode version changes; no special
-        strings, and no two white spaces in a row."""
+        strings, and no two white spaces in a row where those are encoded too."""
         try:
             text.isascii() or text.encode("latin-1")
         except UnicodeEncodeError:
             return False
+        if self.encode_words:
+            return not self.special(text)
         spaces = [s for s in LATIN_SPACES if s in text]
         return not any(a + b in text for a in spaces for b in spaces) and not self.special(text)
 
@@ -160,11 +202,12 @@ class ChunkedTokenizer:
     def _encode_chunks(self, texts: list[str]) -> list[bytes]:
         chunks = [None if self.special(t) else self.chunks(t) for t in texts]
         if len(self.known) > KEPT_CHUNKS or self.characters > KEPT_CHARACTERS:
-            self.known.clear()
-            self.characters = 0
+            self.older, self.known, self.characters = self.known, {}, 0
         new = set().union(*filter(None, chunks)).difference(self.known)
         self.characters += sum(map(len, new))
-        self._learn(new)
+        again = new.intersection(self.older)
+        self.known.update((chunk, self.older[chunk]) for chunk in again)
+        self._learn(new - again)
         known = self.known.__getitem__
         return [self._encode([t])[0] if found is None else b"".join(map(known, found)) for t, found in zip(texts, chunks)]
 
