@@ -12,9 +12,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tradewire.llm.staging import by_value, stage
+from tradewire.llm.staging import by_value, lowest_hashes, stage
 from tradewire.llm.words import slices, text_bytes, words_of
 
 by_value(__name__)
@@ -195,7 +194,7 @@ def quality_scores(spark: SparkSession, documents: DataFrame, labels: DataFrame,
     """
     measured = stage(spark, documents.select("doc_id", "text").mapInArrow(_measured, "doc_id long, features array<double>"), "quality-features")
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    sample = measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "quality", "features").limit(rows).toPandas()
+    sample = lowest_hashes(measured.join(known, "doc_id"), "doc_id", rows, "quality", "features").toPandas()
     x = np.stack(sample["features"]) if len(sample) else np.empty((0, len(FEATURES)))
     model = train_additive_model(x, sample["quality"].to_numpy(float))
     parts = spark.sparkContext.broadcast((model.start, model.edges, model.single, model.pairs, model.paired))

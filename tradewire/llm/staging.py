@@ -43,3 +43,13 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a staged table of short rows for broadcast when it has at most
     ``limit`` rows; beyond that the join shuffles as usual."""
     return F.broadcast(df) if df.count() <= limit else df
+
+
+def lowest_hashes(df: DataFrame, key: str, rows: int, *ties: str) -> DataFrame:
+    """The ``rows`` rows with the lowest hash of ``key``, a sample that stays the same
+    however the table is divided.  Higher hashes are left out before sorting, so
+    that the tasks together send about ``rows`` rows, not each of them."""
+    share = 1.2 * rows / max(1, df.count())
+    hashed = F.xxhash64(key)
+    low = df.where(hashed < int(2**64 * share) - 2**63) if share < 1 else df
+    return low.orderBy(hashed, *ties).limit(rows)

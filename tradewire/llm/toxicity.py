@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradewire.llm.staging import by_value
+from tradewire.llm.staging import by_value, lowest_hashes
 from tradewire.llm.words import NOT_ALPHANUMERIC, slices, words_of
 
 by_value(__name__)
@@ -159,7 +159,8 @@ def with_severity(spark: SparkSession, documents: DataFrame, labels: DataFrame,
     a hash of their id.  Null labels and ids are left out; null and empty texts are
     clean, and without toxic examples every text is.
     """
-    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("grade")).orderBy(F.xxhash64("doc_id"), "grade").limit(rows)
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("grade"))
+    known = lowest_hashes(known, "doc_id", rows, "grade")
     examples = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "grade")
     counts = examples.mapInArrow(_labelled_features, "feature long, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # Often enough in toxic texts, and rare in clean ones even against noise.
