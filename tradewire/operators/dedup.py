@@ -1,76 +1,78 @@
 """Dropping redelivered messages: per id, keep the first delivery and drop each
 later one that comes at most ``horizon`` after the last kept delivery.
 
-The rule is sequential (each decision depends on the last *kept* delivery),
-so it cannot be one window function.  It is computed in rounds instead, over
-the deliveries still undecided.  A round keeps every undecided delivery that
-has no other undecided delivery in the horizon before it (earlier ones are
-then all decided, and none kept lies within the horizon, so it must be kept),
-and drops every undecided delivery that falls within the horizon after one of
-those.  Both tests only need, per id and horizon-long time bucket, the
-earliest and latest undecided delivery, so each round is a group-by with
-map-side partial aggregation and one join of the deliveries with that small
-bucket table: a very hot id is split by its buckets, by the aggregation and by
-adaptive skew-join handling rather than collected into one task.  Deliveries
-separated by more than the horizon are decided in the same round, so the
-number of rounds is the longest run of kept deliveries each within twice the
-horizon of the previous one, not the number kept per id.  Lineage is cut every
-round with a reliable checkpoint in the shared checkpoint folder.
-"""
+Each decision depends on the last *kept* delivery, so no single window function
+gives the rule.  Instead every delivery points to the first one of its id that is
+more than the horizon later.  If a delivery is kept, so is the one it points to,
+and no other in between.  Kept are thus the first delivery of an id and whatever
+its pointers lead to, and following them with doubled strides finds ``n`` kept
+deliveries in about ``log2(n)`` rounds.
 
-from functools import reduce
+Most ids have no delivery beyond the horizon of their first: those are decided by
+a group-by alone.  For the others the pointers are found minute by minute, then
+among the minutes of a day, then among days, so that a very hot id is spread over
+many tasks.  Only ids and times are shuffled, and each round ends in a reliable
+checkpoint in the shared checkpoint folder.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MINUTE = 60_000_000
+#: Group widths for finding the next delivery: microseconds in a minute, then
+#: minutes in a day; days are compared last.
+WIDTHS = (MINUTE, 24 * 60)
+
 
-def _bucket_table(undecided: DataFrame, key: str, span: int) -> DataFrame:
-    """Per (key, bucket): the earliest undecided delivery, whether it is kept
-    this round, and the same for the bucket before."""
-    stats = undecided.groupBy(key, "_b").agg(F.min("_us").alias("_min"), F.max("_us").alias("_max"))
-    before = stats.select(key, (F.col("_b") + 1).alias("_b"), F.col("_max").alias("_prev_max"))
-    own = stats.join(before, [key, "_b"], "left").select(
-        key, "_b", "_min",
-        (F.col("_prev_max").isNull() | (F.col("_prev_max") < F.col("_min") - span)).alias("_free"),
-    )
-    shifted = own.select(
-        key, (F.col("_b") + 1).alias("_b"), F.col("_min").alias("_prev_min"), F.col("_free").alias("_prev_free")
-    )
-    return own.join(shifted, [key, "_b"], "left")
+def _first_after(points: DataFrame, probes: DataFrame, key: str, widths=WIDTHS) -> DataFrame:
+    """``points(key, at, us)`` and ``probes(key, at, of)`` -> ``(key, of, next)``: for
+    each probe the ``us`` of its id's first point with a greater ``at``, if any."""
+    group = F.floor(F.col("at") / widths[0]) if widths else F.lit(0)
+    both = points.select(key, "at", "us", F.lit(None).cast("long").alias("of")).union(probes.select(key, "at", F.lit(None).cast("long"), "of"))
+    # From late to early; at equal times a probe comes before the point, so it doesn't find it.
+    later = Window.partitionBy(key, "group").orderBy(F.desc("at"), F.desc_nulls_last("of")).rowsBetween(Window.unboundedPreceding, -1)
+    found = both.withColumn("group", group).withColumn("next", F.min("us").over(later)).where("of is not null")
+    if not widths:
+        return found.where("next is not null").select(key, "of", "next")
+    found = found.select(key, "group", "of", "next").checkpoint()
+    groups = points.groupBy(key, group.alias("at")).agg(F.min("us").alias("us"))
+    open_probes = found.where("next is null").select(key, F.col("group").alias("at"), "of")
+    return found.where("next is not null").select(key, "of", "next").union(_first_after(groups, open_probes, key, widths[1:]))
 
 
 def kept_deliveries(deliveries: DataFrame, key: str, time: str, horizon_seconds: int) -> DataFrame:
     """(key, time) of the deliveries the rule keeps; ``time`` is a TIMESTAMP
     column.  Null keys are not handled here; equal times count as one delivery."""
     span = int(horizon_seconds) * 1_000_000
-    us = F.unix_micros(F.col(time))
-    undecided = (
-        deliveries.filter(F.col(key).isNotNull()).select(key, time).distinct()
-        .withColumn("_us", us)
-        .withColumn("_b", F.expr(f"(_us - pmod(_us, {span})) div {span}"))
-    )
-    kept_rounds = []
-    while True:
-        undecided = undecided.checkpoint()
-        if undecided.isEmpty():
-            break
-        marked = undecided.join(_bucket_table(undecided, key, span), [key, "_b"]).withColumn(
-            "_kept", F.col("_free") & (F.col("_us") == F.col("_min"))
-        ).checkpoint()
-        kept_rounds.append(marked.filter("_kept").select(key, time))
-        dropped = (F.col("_free") & (F.col("_min") < F.col("_us"))) | (
-            F.coalesce(F.col("_prev_free"), F.lit(False)) & (F.col("_prev_min") >= F.col("_us") - span)
-        )
-        undecided = marked.filter(~F.col("_kept") & ~dropped).select(key, time, "_us", "_b")
-    if not kept_rounds:
-        return deliveries.select(key, time).limit(0)
-    return reduce(DataFrame.unionByName, kept_rounds)
+    times = deliveries.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(key, F.unix_micros(time).alias("us"))
+    ends = times.groupBy(key).agg(F.min("us").alias("us"), F.max("us").alias("last")).checkpoint()
+    kept = ends.select(key, "us")
+    long = ends.where(F.col("last") > F.col("us") + span).select(key)
+    if not long.isEmpty():
+        points = times.join(long, key, "left_semi").distinct().withColumn("at", F.col("us")).checkpoint()
+        probes = points.select(key, (F.col("us") + span).alias("at"), F.col("us").alias("of"))
+        strides = _first_after(points, probes, key).checkpoint()
+        reached = kept.join(long, key, "left_semi")
+        while True:
+            new = reached.join(strides.withColumnRenamed("of", "us"), [key, "us"]).select(key, F.col("next").alias("us")).checkpoint()
+            if new.isEmpty():
+                break
+            kept, reached = kept.union(new), reached.union(new).checkpoint()
+            further = strides.select(key, F.col("of").alias("next"), F.col("next").alias("further"))
+            strides = strides.join(further, [key, "next"]).select(key, "of", F.col("further").alias("next")).checkpoint()
+    return kept.select(key, F.timestamp_micros("us").alias(time))
 
 
-def drop_redeliveries(rows: DataFrame, key: str, time: str, horizon_seconds: int = 24 * 3600) -> DataFrame:
-    """The rows the rule keeps, with all their columns.  Rows with a null key
-    are all kept; of several rows with the same key and time one is kept."""
-    kept = kept_deliveries(rows, key, time, horizon_seconds)
-    keyed = rows.filter(F.col(key).isNotNull())
-    one_per_time = keyed.dropDuplicates([key, time])
-    return one_per_time.join(kept, [key, time], "left_semi").unionByName(rows.filter(F.col(key).isNull()))
+def drop_redeliveries(rows: DataFrame, key: str, time: str, horizon_seconds: int = 24 * 3600, carried: DataFrame = None) -> DataFrame:
+    """The rows the rule keeps, with all their columns.  Rows without a key or time
+    are all kept; of several rows with the same key and time one is kept.
+    ``carried(key, time)`` holds deliveries kept earlier, at most one per key, whose
+    horizon still counts."""
+    keyed = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    others = rows.where(F.col(key).isNull() | F.col(time).isNull())
+    if carried is not None:
+        before = carried.select(key, F.col(time).alias("_carried"))
+        beyond = F.unix_micros(time) > F.unix_micros("_carried") + int(horizon_seconds) * 1_000_000
+        keyed = keyed.join(before, key, "left").where(F.col("_carried").isNull() | beyond).select(rows.columns)
+    kept = kept_deliveries(keyed, key, time, horizon_seconds)
+    return keyed.dropDuplicates([key, time]).join(kept, [key, time], "left_semi").select(rows.columns).unionByName(others)

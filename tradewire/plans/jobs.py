@@ -22,6 +22,7 @@ from tradewire.session import run_dir
 from tradewire.sources.kafka import read_kafka_records
 from tradewire.sources.landing import read_bare_text, read_envelopes, union_paths, wrap_text_messages
 from tradewire.streaming import ingest as streaming
+from tradewire.streaming.redelivery import replay_safe
 
 
 # Reference SQL (DuckDB dialect): messages per path and arrival minute, over
@@ -178,7 +179,7 @@ def replay_safe_ingest(spark: SparkSession, tables_dir: str, horizon_seconds: in
     after the last kept one is dropped."""
     work = output or run_dir(spark, "replay_safe_ingest")
     stream = read_envelopes(spark, table_path(tables_dir, "envelopes"), streaming=True)
-    kept = streaming.replay_safe(spark, stream, work, "guid", "received_at", horizon_seconds)
+    kept = replay_safe(spark, stream, work, "guid", "received_at", horizon_seconds)
     return kept.select(*ENVELOPE_COLUMNS)
 
 
@@ -189,7 +190,7 @@ def kafka_replay_safe_ingest(spark: SparkSession, tables_dir: str, horizon_secon
 
     work = output or run_dir(spark, "kafka_replay_safe_ingest")
     records = read_kafka_records(spark, path=table_path(tables_dir, "kafka_records"), streaming=True)
-    kept = streaming.replay_safe(spark, split_envelopes(records), work, "guid", "timestamp", horizon_seconds)
+    kept = replay_safe(spark, split_envelopes(records), work, "guid", "timestamp", horizon_seconds)
     return kept.select("topic", "partition", "offset", "guid", "timestamp")
 
 

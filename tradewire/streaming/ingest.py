@@ -1,5 +1,5 @@
 """Structured Streaming jobs: continuous normalization, the full pipeline with
-all sinks, redelivery-safe ingest and arrival-time metrics.
+all sinks and arrival-time metrics.
 
 Every job is a file or Kafka stream with a checkpoint and a ``foreachBatch``
 writer.  Each micro-batch replaces its own ``batch_id=N`` folders, so a batch
@@ -7,11 +7,10 @@ retried after a failure rewrites the same files, and a restart resumes from
 the checkpoint without reprocessing committed batches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewire.operators import sinks
-from tradewire.operators.dedup import drop_redeliveries
 from tradewire.operators.normalize import decode_envelopes, dead_letter_rows, parse_envelopes
 from tradewire.plans.fix_queries import extract_tags
 from tradewire.plans.tables import spread
@@ -72,20 +71,6 @@ def land_stream(stream: DataFrame, table: str, checkpoint: str):
     return run_to_end(stream, process, checkpoint)
 
 
-def replay_safe(spark: SparkSession, stream: DataFrame, work_dir: str, key: str, time: str,
-                horizon_seconds: int = 24 * 3600) -> DataFrame:
-    """Drop redeliveries (same ``key`` within the horizon after the last kept
-    one, in ``time`` order) from a stream, with a result that does not depend
-    on arrival order.  The stream lands in a checkpointed table (a restart
-    resumes and a retried batch rewrites its own folder); the rule then runs
-    over everything landed, and the kept rows are written to ``work_dir/kept``."""
-    land_stream(stream, f"{work_dir}/landed", f"{work_dir}/checkpoint")
-    landed = spark.read.parquet(f"{work_dir}/landed").drop("batch_id")
-    kept = drop_redeliveries(landed, key, time, horizon_seconds)
-    kept.write.mode("overwrite").parquet(f"{work_dir}/kept")
-    return spark.read.parquet(f"{work_dir}/kept")
-
-
 def windowed_partials(stream: DataFrame, table: str, checkpoint: str, aggregate):
     """Aggregate every micro-batch on its own with ``aggregate(batch)`` and keep
     the partial results per batch.  A late row simply adds to its own window
