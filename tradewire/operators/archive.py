@@ -66,22 +66,37 @@ def rank_within_groups(df: DataFrame, keys: list, order: list, partitions: int =
     return ranked.withColumn("rank", F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset")
 
 
-def number_raw_copies(copies: DataFrame, existing: DataFrame) -> DataFrame:
-    """Name each new copy after the copies already stored for its (stream, id).
-
-    With k stored copies, the new ones, ordered by received_at then content,
-    get t = k, k+1, ...; the name is the id for t = 0 and ``id(t-1)`` after.
-    The stored side is reduced to one count per key before the join, and the
-    numbering is distributed (``rank_within_groups``), so an id with a very
-    large number of copies is not numbered in a single task.  Copies without an
-    id are named ``null`` and share that text's numbers."""
-    called = F.coalesce("id", F.lit("null")).alias("called")
-    stored = existing.select("stream", called).groupBy("stream", "called").agg(F.count(F.lit(1)).alias("k"))
-    ranked = rank_within_groups(copies.select("*", called), ["stream", "called"], ["received_at", "content"])
-    joined = ranked.join(stored, ["stream", "called"], "left").withColumn("k", F.coalesce("k", F.lit(0)))
-    t = F.col("k") + F.col("rank") - 1
+def _called(id_="id") -> Column:
+    """Copies without an id are named ``null`` and share that text's numbers."""
+    return F.coalesce(id_, F.lit("null")).alias("called")
+
+
+def name_raw_copies(copies: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Name new copies, ordered by received_at then content, with the numbers from
+    ``numbers(stream, called, next)`` on, or from 0.  Number 0 is the id itself and
+    number t is ``id(t-1)``.
+
+    The numbering is distributed (``rank_within_groups``), so an id with a very
+    large number of copies is not numbered in a single task."""
+    ranked = rank_within_groups(copies.select("*", _called()), ["stream", "called"], ["received_at", "content"])
+    t = F.coalesce("next", F.lit(0)) + F.col("rank") - 1
     name = F.when(t == 0, F.col("called")).otherwise(F.concat(F.col("called"), F.lit("("), (t - 1).cast("string"), F.lit(")")))
-    return joined.select("stream", "id", name.alias("name"), "content", "received_at")
+    return ranked.join(numbers, ["stream", "called"], "left").select("stream", "id", name.alias("name"), "content", "received_at")
+
+
+def next_numbers(named: DataFrame) -> DataFrame:
+    """``(stream, called, next)``: the number after the greatest one among stored
+    names.  Names of another form don't count."""
+    called = named.select("stream", "name", _called())
+    number = copy_number(F.col("name"), F.col("called"))
+    return called.groupBy("stream", "called").agg((F.max(number) + 1).alias("next")).where("next is not null")
+
+
+def number_raw_copies(copies: DataFrame, existing: DataFrame) -> DataFrame:
+    """Name each new copy after the number of copies already stored for its
+    (stream, id).  The stored side is reduced to one count per key before the join."""
+    stored = existing.select("stream", _called()).groupBy("stream", "called").agg(F.count(F.lit(1)).alias("next"))
+    return name_raw_copies(copies, stored)
 
 
 def archive_raw_messages(fix: DataFrame, xml_txt: DataFrame, existing: DataFrame) -> DataFrame:

@@ -95,7 +95,11 @@ def feed_sinks(messages: DataFrame, out_dir: str, batch_id: int = 0, normalize:
     """Normalize one batch once and feed every enabled sink: the republish
     outbox (or topic), the rolling archive (and raw copies when
     ``archive_raw``), the index bulk files, plus the dead letters.  With
-    ``normalize`` off the batch is only read."""
+    ``normalize`` off the batch is only read.
+
+    ``existing_raw`` is the raw archive stored before the job's first batch; new
+    copies take no name that it holds.  Once all sinks are written, ``RECEIPTS``
+    gets the number of records of each path that each sink received."""
     if not normalize:
         messages.select(F.lit(1)).write.format("noop").mode("overwrite").save()
         return
@@ -117,17 +121,23 @@ def feed_sinks(messages: DataFrame, out_dir: str, batch_id: int = 0, normalize:
                 timed = norm.select("received_at", "fix", "xml_txt")
                 fix = timed.filter(F.col("fix").isNotNull()).select("fix.*", "received_at")
                 xt = timed.filter(F.col("xml_txt").isNotNull()).select("xml_txt.*", "received_at")
-                stored = earlier_raw_copies(norm.sparkSession, f"{out_dir}/raw_archive", batch_id)
-                if existing_raw is not None:
-                    stored = stored.unionByName(existing_raw.select("stream", "id"))
-                append_raw_copies(archive.raw_copies(fix, xt), stored, f"{out_dir}/raw_archive", batch_id)
+                add_raw_copies(archive.raw_copies(fix, xt), out_dir, batch_id, existing_raw)
         if "index" in sinks:
             docs = index.index_documents(out["FIX"], out["XML_TXT"])
             write_index_bulk(docs, f"{out_dir}/index", batch_id, bulk_size)
+        write_batch(receipts(norm, sinks), f"{out_dir}/RECEIPTS", batch_id)
     finally:
         norm.unpersist()
 
 
+def receipts(norm: DataFrame, sinks) -> DataFrame:
+    """(path, sink, records) of a normalized batch, with 0 where a sink got nothing
+    of a path."""
+    counts = norm.groupBy("path").agg(F.count(F.when(F.col("dead").isNull(), 1)).alias("records"), F.count("dead").alias("dead"))
+    received = [F.struct(F.lit("republish" if name == "republish_by_path" else name).alias("sink"), F.col("records")) for name in sinks]
+    return counts.select("path", F.inline(F.array(*received, F.struct(F.lit("dead_letters").alias("sink"), F.col("dead").alias("records")))))
+
+
 def read_tables(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """All batches of one written table."""
     return spark.read.parquet(f"{out_dir}/{name}").drop("batch_id")
@@ -221,13 +231,48 @@ def count_index_bulk(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(base).agg((F.count(F.lit(1)) / 2).cast("long").alias("records"))
 
 
-def earlier_raw_copies(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """(stream, id) of the copies that batches before this one added.  A retried
-    batch doesn't see its own first attempt, so it gives the same names."""
-    schema = "id string, stream string, batch_id long"
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema).select("stream", "id")
-    return spark.read.schema(schema).parquet(table).where(F.col("batch_id") < batch_id).select("stream", "id")
+#: After so many batches their raw-copy numbers are merged into one table.
+MERGED_BATCHES = 100
+
+
+def raw_copy_numbers(spark: SparkSession, table: str, batch_id: int, existing: DataFrame = None) -> DataFrame:
+    """``(stream, called, next)`` as it was before this batch, so that a retried batch
+    gives the same names.
+
+    ``table`` has the numbers that each batch reached, and merged ones as of every
+    ``MERGED_BATCHES``-th batch; the first of those comes from ``existing``, the only
+    time that the stored archive is read."""
+    schema = "stream string, called string, next long, batch_id long"
+
+    def known(since: int, until: int) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(f"{table}/merged/before={since}").drop("batch_id")
+        if path_exists(spark, f"{table}/batches"):
+            batches = spark.read.schema(schema).parquet(f"{table}/batches")
+            rows = rows.union(batches.where((F.col("batch_id") >= since) & (F.col("batch_id") < until)).drop("batch_id"))
+        return rows.groupBy("stream", "called").agg(F.max("next").alias("next"))
+
+    since = batch_id - batch_id % MERGED_BATCHES
+    merged = f"{table}/merged/before={since}"
+    if not path_exists(spark, f"{merged}/_SUCCESS"):
+        if since:
+            numbers = known(since - MERGED_BATCHES, since)
+        elif existing is not None:
+            numbers = archive.next_numbers(existing)
+        else:
+            numbers = spark.createDataFrame([], "stream string, called string, next long")
+        numbers.write.mode("overwrite").parquet(merged)
+    return known(since, batch_id)
+
+
+def add_raw_copies(copies: DataFrame, out_dir: str, batch_id: int, existing: DataFrame = None) -> None:
+    """Store a batch's raw copies under names that no earlier copy has, and the
+    numbers they reach.  No batch reads the archive itself."""
+    spark, numbers = copies.sparkSession, f"{out_dir}/raw_numbers"
+    named = archive.name_raw_copies(copies, raw_copy_numbers(spark, numbers, batch_id, existing))
+    added = batch_folder(f"{out_dir}/raw_archive", batch_id)
+    named.select("stream", "id", "name", "content", F.current_timestamp().alias("written_at")).write.mode("overwrite").partitionBy("stream").parquet(added)
+    stored = spark.read.schema("id string, name string, stream string").parquet(added)
+    write_batch(archive.next_numbers(stored), f"{numbers}/batches", batch_id)
 
 
 def append_raw_copies(copies: DataFrame, existing: DataFrame, table: str, batch_id: int = 0) -> DataFrame:

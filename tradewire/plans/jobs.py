@@ -136,6 +136,16 @@ def archive_raw_copies(spark: SparkSession, tables_dir: str, output: str = "") -
     return spark.read.schema(RAW_ARCHIVE_SCHEMA).parquet(f"{out}/raw_archive").select("stream", "id", "name", "content")
 
 
+def ingest_with_raw_copies(spark: SparkSession, tables_dir: str, output: str = "") -> DataFrame:
+    """Ingest the landed envelopes as a stream with raw archiving on.  Every record
+    adds a full copy, named after the greatest number that the stored raw archive or
+    an earlier batch gave its id; returns the copies added."""
+    out = output or run_dir(spark, "ingest_with_raw_copies")
+    stream = read_envelopes(spark, table_path(tables_dir, "envelopes"), streaming=True)
+    streaming.run_pipeline(stream, out, f"{out}/_checkpoint", sinks_on=("archive",), archive_raw=True, existing_raw=table(spark, tables_dir, "raw_archive"))
+    return spark.read.schema(RAW_ARCHIVE_SCHEMA).parquet(f"{out}/raw_archive").select("stream", "id", "name", "content")
+
+
 def index_bulk_export(spark: SparkSession, tables_dir: str, bulk_size: int = 5, output: str = "") -> DataFrame:
     """Write every search document once as bulk-request files of ``bulk_size``
     documents; returns the files read back as (index_name, id, doc)."""
@@ -174,6 +184,19 @@ def run_full_ingest(spark: SparkSession, tables_dir: str, output: str = "") -> D
     return result
 
 
+def run_paths_until(spark: SparkSession, folders: dict, output: str, stop_requested, interval: str = "10 seconds") -> DataFrame:
+    """Take in envelopes from all input paths as they land until ``stop_requested()``
+    is true: into an outbox per path and the shared archive, index and dead letters.
+
+    ``folders`` maps a path number to its landing folder.  Called again with the same
+    ``output``, the job goes on where it stopped.  Returns the records of each path
+    that each sink received so far: ``(path, sink, records)``."""
+    stream = union_paths({path: read_envelopes(spark, folder, streaming=True) for path, folder in folders.items()})
+    query = streaming.run_pipeline(stream, output, f"{output}/_checkpoint", sinks_on=("republish_by_path", "archive", "index"), interval=interval)
+    streaming.run_until(stop_requested, [query])
+    return sinks.read_tables(spark, output, "RECEIPTS").groupBy("path", "sink").agg(F.sum("records").alias("records"))
+
+
 def replay_safe_ingest(spark: SparkSession, tables_dir: str, horizon_seconds: int = 24 * 3600, output: str = "") -> DataFrame:
     """Envelopes without redeliveries: per guid, a delivery within the horizon
     after the last kept one is dropped."""

@@ -7,6 +7,8 @@ retried after a failure rewrites the same files, and a restart resumes from
 the checkpoint without reprocessing committed batches.
 """
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +19,45 @@ from tradewire.plans.tables import spread
 from tradewire.sources.kafka import records_as_messages
 
 
-def run_to_end(stream: DataFrame, process, checkpoint: str):
-    """Run ``process(batch_df, batch_id)`` on every micro-batch until the source
-    has nothing new (``availableNow``), then return the finished query."""
+def start(stream: DataFrame, process, checkpoint: str, interval: str = ""):
+    """Start running ``process(batch_df, batch_id)`` on every micro-batch: until the
+    source has nothing new, or with an ``interval`` such as ``10 seconds`` for as
+    long as the query is left running."""
 
     def spread_then_process(batch: DataFrame, batch_id: int) -> None:
         process(spread(batch.sparkSession, batch), batch_id)
 
     writer = stream.writeStream.foreachBatch(spread_then_process).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+def run_to_end(stream: DataFrame, process, checkpoint: str):
+    """Process what the source has (``availableNow``), then return the finished query."""
+    query = start(stream, process, checkpoint)
     query.awaitTermination()
     return query
 
 
+def run_until(stop_requested, queries: list, poll_seconds: float = 1.0) -> None:
+    """Keep running queries until ``stop_requested()`` is true, then let each finish
+    the micro-batch it is at and stop it.
+
+    A query that fails ends the others in the same way, and its error is raised.
+    Should a micro-batch begin just before the stop, it is run again after a restart
+    and replaces what it wrote."""
+    try:
+        while all(query.isActive for query in queries) and not stop_requested():
+            time.sleep(poll_seconds)
+    finally:
+        for query in queries:
+            while query.isActive and query.status["isTriggerActive"]:
+                time.sleep(poll_seconds / 10)
+            query.stop()
+    for query in queries:
+        if query.exception():
+            raise query.exception()
+
+
 def ingest_envelope_stream(stream: DataFrame, out_dir: str, checkpoint: str, strict: bool = False):
     """Normalize landed envelopes as they arrive into the FIX, XML_TXT,
     dead-letter and outcome tables under ``out_dir``."""
@@ -50,17 +78,21 @@ def ingest_kafka_stream(records: DataFrame, out_dir: str, checkpoint: str):
 
 def run_pipeline(stream: DataFrame, out_dir: str, checkpoint: str, normalize: bool = True, sinks_on=sinks.SINKS,
                  archive_raw: bool = False, inline_raw: bool = False, max_records: int = sinks.ARCHIVE_MAX_RECORDS,
-                 bulk_size: int = sinks.INDEX_BULK_SIZE, republish_target: dict = None, kafka_input: bool = False):
+                 bulk_size: int = sinks.INDEX_BULK_SIZE, republish_target: dict = None, kafka_input: bool = False,
+                 existing_raw: DataFrame = None, interval: str = ""):
     """The full pipeline: each micro-batch is normalized once and feeds the
-    enabled sinks (republish, archive, index) and the dead letters."""
+    enabled sinks (republish, archive, index) and the dead letters.  It ends with
+    the input, or with an ``interval`` goes on until the returned query is stopped
+    (see ``run_until``).  ``existing_raw`` is the raw archive as stored before."""
     def process(batch: DataFrame, batch_id: int) -> None:
         messages = records_as_messages(batch) if kafka_input else decode_envelopes(batch)
         sinks.feed_sinks(
             messages, out_dir, batch_id, normalize=normalize, sinks=sinks_on, archive_raw=archive_raw,
             inline_raw=inline_raw, max_records=max_records, bulk_size=bulk_size, republish_target=republish_target,
+            existing_raw=existing_raw,
         )
 
-    return run_to_end(stream, process, checkpoint)
+    return start(stream, process, checkpoint, interval) if interval else run_to_end(stream, process, checkpoint)
 
 
 def land_stream(stream: DataFrame, table: str, checkpoint: str):
