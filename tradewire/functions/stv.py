@@ -57,13 +57,17 @@ def _value(line: Column) -> Column:
     return F.when(rest.isNotNull() & (F.btrim(rest, F.lit("=")) != ""), F.substring_index(rest, "=", 1))
 
 
+def line_key(line: Column) -> Column:
+    """What stands between a line's braces."""
+    opening = F.instr(line, "{")
+    return line.substr(opening + 1, F.instr(line, "}") - opening - 1)
+
+
 def stv_entry_array(lines) -> Column:
     """array<struct<line_no, kind, name, member, value, value_full>>, one per line."""
 
     def entry(line, i):
-        opening = F.instr(line, "{")
-        close = F.instr(line, "}")
-        key = line.substr(opening + 1, close - opening - 1)
+        key = line_key(line)
         bracket = F.instr(key, "[")
         dot = F.instr(key, ".")
         kind = F.when(bracket > 0, F.lit("array")).when(dot > 0, F.lit("object")).otherwise(F.lit("property"))

@@ -158,9 +158,10 @@ def write_path_outboxes(norm: DataFrame, outboxes: str, batch_id: int = 0) -> No
     messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("path", "batch_id").parquet(outboxes)
 
 
-def kafka_producer_options(bootstrap_servers: str, topic: str) -> dict:
-    """Producer settings of the republish topic: gzip-compressed batches."""
-    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "kafka.compression.type": "gzip"}
+def kafka_producer_options(**target) -> dict:
+    """Settings of the republish topic's producer: batches are gzip-compressed
+    unless ``target`` says otherwise."""
+    return {"kafka.compression.type": "gzip", **target}
 
 
 def write_republished(payloads: DataFrame, target: dict, batch_id: int = 0) -> None:
@@ -170,7 +171,7 @@ def write_republished(payloads: DataFrame, target: dict, batch_id: int = 0) -> N
     same layout a topic export has."""
     rows = payloads.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value"))
     if "kafka.bootstrap.servers" in target:
-        rows.write.format("kafka").options(**target).save()
+        rows.write.format("kafka").options(**kafka_producer_options(**target)).save()
     else:
         write_batch(rows, target["path"], batch_id, compression="gzip")
 
@@ -178,11 +179,12 @@ def write_republished(payloads: DataFrame, target: dict, batch_id: int = 0) -> N
 def write_rolling_archive(fix: DataFrame, xml_txt: DataFrame, base: str, batch_id: int = 0,
                           max_records: int = ARCHIVE_MAX_RECORDS, inline_raw: bool = False) -> None:
     """Archive lines as text under ``HIVE_FIX/`` and ``HIVE_XMLTXT/``, at most
-    ``max_records`` lines per file (a new file starts after that many)."""
+    ``max_records`` lines per file (a new file starts after that many).  Line breaks
+    inside a value are left out, so every record is one line."""
     column = "line_inline" if inline_raw else "line"
     n = max_records or ARCHIVE_MAX_RECORDS_FALLBACK
     for folder, lines in (("HIVE_FIX", archive.archive_fix_rows(fix)), ("HIVE_XMLTXT", archive.archive_xmltxt_rows(xml_txt))):
-        write_batch(lines.select(F.col(column).alias("value")), f"{base}/{folder}", batch_id, "text", maxRecordsPerFile=n)
+        write_batch(lines.select(F.translate(column, "\r\n", "").alias("value")), f"{base}/{folder}", batch_id, "text", maxRecordsPerFile=n)
 
 
 def read_rolling_archive(spark: SparkSession, base: str) -> DataFrame:

@@ -4,8 +4,12 @@ tables, and the sinks compared with the landed messages."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewire.operators.normalize import rows_where
+from tradewire.functions import fix as fixf
+from tradewire.operators import sinks
+from tradewire.operators.index import index_documents
+from tradewire.operators.normalize import fix_tags, rows_where
 from tradewire.plans.tables import parsed_envelopes, table
+from tradewire.schemas import FIX_TAG_COLUMNS
 from tradewire.session import run_dir
 from tradewire.sources.archive import read_archive
 
@@ -51,7 +55,9 @@ def migrate_text_archive(spark: SparkSession, tables_dir: str, output: str = "")
     schema = "stream string, file_name string, line_no int, line string, outcome string"
     lines = spark.read.schema(schema).parquet(f"{out}/lines")
     migrated = lines.where("outcome = 'migrated'")
-    read_archive(migrated, "HIVE_FIX").repartition("tag75", F.pmod("line_no", F.lit(16))).write.mode("overwrite").partitionBy("tag75").parquet(f"{out}/fix")
+    # The folders are named by a copy, since reading them back guesses a type and loses empty dates.
+    fix = read_archive(migrated, "HIVE_FIX").withColumn("trade_date", F.col("tag75"))
+    fix.repartition("trade_date", F.pmod("line_no", F.lit(16))).write.mode("overwrite").partitionBy("trade_date").parquet(f"{out}/fix")
     read_archive(migrated, "HIVE_XMLTXT").write.mode("overwrite").parquet(f"{out}/xml_txt")
     lines.where("outcome = 'quarantined'").drop("outcome").write.mode("overwrite").parquet(f"{out}/quarantine")
     first = F.substring_index("line", ",", 1)
@@ -76,3 +82,27 @@ def reconcile_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
             found = found.union(ids.select(F.lit(stream), "id", F.lit(source)))
     sources = ("landed", "archive_lines", "raw_copies", "documents")
     return found.where("id is not null").groupBy("stream", "id").agg(*[F.count_if(F.col("source") == s).alias(s) for s in sources])
+
+
+def rebuild_search_index(spark: SparkSession, tables_dir: str, output: str = "") -> DataFrame:
+    """Rebuild the search index from the raw archive: one document per message id,
+    from its latest usable copy, written as index bulk files.  FIX copies that can't
+    be parsed go to ``quarantine``.  Returns what each document was made of.
+
+    Copies are parsed in place; only their few indexed values are shuffled."""
+    out = output or run_dir(spark, "rebuild_search_index")
+    raw = table(spark, tables_dir, "raw_archive").where("stream in ('FIX', 'XML_TXT')")
+    is_fix = F.col("stream") == "FIX"
+    checked = raw.withColumn("usable", ~is_fix | fixf.fix_well_formed(fixf.fix_pieces("content")))
+    checked.where("not usable").drop("usable").write.mode("overwrite").parquet(f"{out}/quarantine")
+    tags = [F.when(is_fix, tag).alias(name) for tag, name in zip(fix_tags(F.col("content")), FIX_TAG_COLUMNS)]
+    kind = F.when(~is_fix, F.when(F.col("content").startswith("<message>"), "RAW").otherwise("XML")).alias("contentType")
+    copies = rows_where(checked, F.col("usable"), F.lower("stream").alias("index_name"), "id", "written_at", "name", *tags, kind)
+    values = [*FIX_TAG_COLUMNS, "contentType"]
+    latest = copies.groupBy("index_name", "id").agg(F.max(F.struct("written_at", "name", *values)).alias("copy"))
+    latest.select("index_name", "id", *(f"copy.{v}" for v in values)).write.mode("overwrite").parquet(f"{out}/documents")
+    found = spark.read.parquet(f"{out}/documents")
+    missing = {name: F.lit(None).cast("string") for name in ("sourceId", "effective_date", "termination_date")}
+    xml_txt = found.where("index_name = 'xml_txt'").withColumns({"tradeId": F.col("id"), **missing})
+    sinks.write_index_bulk(index_documents(found.where("index_name = 'fix'"), xml_txt), f"{out}/index")
+    return found.select("index_name", F.col("id").alias("doc_id"), *FIX_TAG_COLUMNS, F.col("contentType").alias("content_type"))

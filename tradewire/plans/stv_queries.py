@@ -10,6 +10,8 @@ from tradewire.operators.normalize import rows_where, txt_records, xml_records
 from tradewire.plans.tables import parsed_envelopes
 from tradewire.schemas import XML_TXT_RECORD_COLUMNS
 
+PAYMENT_KEY = r"^(Amount|PayDate)\[([0-9]{1,9})\]\z"
+
 
 def accepted_txt():
     return (F.col("outcome") == "XML_TXT") & (F.col("format") == "TXT")
@@ -128,3 +130,36 @@ def stv_truncated_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         & (F.col("value").isNull() | (F.col("value") != F.col("value_full")))
     )
     return rows.filter(cut).select("id", "received_at", "line_no", "kind", "name", "value", "value_full")
+
+
+def trade_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment calendar: amount and pay date of every leg of every trade, from the
+    trade's latest message.  A leg is the number in the keys ``Amount[i]`` and
+    ``PayDate[i]``, of which the last line counts; text that is no amount or date
+    gives null.
+
+    Each message is parsed once into its few payment lines, and one aggregation picks
+    the latest message of a trade."""
+    def last_value(name):
+        found = F.filter("stv_entries", lambda e: (e["kind"] == "property") & (e["name"] == name) & e["value"].isNotNull())
+        return trim_control(F.try_element_at(found, F.lit(-1))["value"])
+
+    def payment(line, i):
+        key = stvf.line_key(line)
+        return F.struct(
+            F.regexp_extract(key, PAYMENT_KEY, 1).alias("field"), F.regexp_extract(key, PAYMENT_KEY, 2).alias("leg"),
+            i.alias("line_no"), trim_control(F.get("stv_entries", i)["value"]).alias("value"),
+        )
+
+    lines = F.filter(F.transform("stv_lines", payment), lambda p: p["leg"] != "")
+    columns = [last_value(name).alias(column) for name, column in (("TradeId", "trade_id"), ("Counterparty", "counterparty"), ("Status", "status"))]
+    messages = rows_where(parsed_envelopes(spark, tables_dir), accepted_txt(), *columns, "received_at", "text", lines.alias("lines")).where("trade_id != ''")
+    latest = messages.groupBy("trade_id").agg(F.max(F.struct("received_at", "text", "counterparty", "status", "lines")).alias("m"))
+    legs = latest.select("trade_id", "m.counterparty", "m.status", F.inline("m.lines"))
+    of = lambda field: F.max(F.when(F.col("field") == field, F.struct("line_no", "value")))["value"]
+    legs = legs.groupBy("trade_id", F.col("leg").cast("int").alias("leg"), "counterparty", "status").agg(of("Amount").alias("amount"), of("PayDate").alias("pay_date"))
+    return legs.select(
+        "trade_id", "leg", "counterparty", "status",
+        F.when(F.col("pay_date").rlike(r"^\d{4}-\d\d-\d\d\z"), F.col("pay_date").try_cast("date")).alias("pay_date"),
+        F.when(F.col("amount").rlike(r"^-?\d{1,30}(\.\d{1,2})?\z"), F.col("amount").cast("decimal(38,2)")).alias("amount"),
+    )
