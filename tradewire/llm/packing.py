@@ -21,6 +21,7 @@ from tradewire.llm.words import mix
 by_value(__name__)
 
 BUCKETS, DIMENSIONS, BITS = 256, 3, 10
+ROWS_AT_ONCE = 512  # documents whose vectors a worker holds, with about thirty bytes a token
 
 
 def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -61,8 +62,9 @@ def _curve_keys(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _with_keys(batches):
     for batch in batches:
-        if batch.num_rows:
-            yield batch.append_column("key", pa.array(_curve_keys(*joined_ids(batch))))
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            yield part.append_column("key", pa.array(_curve_keys(*joined_ids(part))))
 
 
 def _with_places(batches):

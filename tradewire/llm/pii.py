@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.llm.pii_examples import labelled_lines
-from tradewire.llm.staging import by_value
+from tradewire.llm.staging import by_value, release_memory
 from tradewire.llm.words import slices, text_bytes
 
 by_value(__name__)
@@ -271,6 +271,7 @@ def _find(weights, redact: bool):
                     both = [spans.get(i, ([], [])) for i in range(len(part))]
                     rest = rest.drop_columns(["text"])
                     yield rest.append_column("base", pa.array([as_rows(b) for b, _ in both], span)).append_column("spans", pa.array([as_rows(s) for _, s in both], span))
+        release_memory()
 
     return find
 

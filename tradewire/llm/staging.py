@@ -1,8 +1,10 @@
 """Intermediate tables in the shared folder, and state kept by Python workers."""
 
+import ctypes
 import sys
 import types
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,15 @@ def worker_state(key: str, make):
     return kept[key]
 
 
+def release_memory() -> None:
+    """Give what a finished task has freed back to the system.  Python workers stay
+    while later stages run in the JVM beside them."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 BROADCAST_ROWS = 1_000_000
 
 

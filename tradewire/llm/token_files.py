@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewire.llm.staging import by_value, stage
+from tradewire.llm.staging import by_value, release_memory, stage
 from tradewire.llm.tokenizing import chunked_tokenizer, tokenizer_path
 from tradewire.llm.words import slices
 
@@ -70,6 +70,7 @@ def _ids(path: str, end_id: int):
                 found = [x + end for x in tokenizer.encode(part.to_pylist())]
                 yield pa.record_batch({"doc_id": batch.column("doc_id").slice(at, len(part)), "ids": pa.array(found, pa.binary()), "width": pa.array([tokenizer.dtype.itemsize] * len(part), pa.int32())})
                 at += len(part)
+        release_memory()
 
     return ids
 

@@ -16,7 +16,7 @@ from array import array
 
 import numpy as np
 
-from tradewire.llm.staging import by_value, worker_state
+from tradewire.llm.staging import by_value, release_memory, worker_state
 
 by_value(__name__)
 
@@ -46,7 +46,7 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
 
 
-def _plain_encoder(path: str, tokenizer):
+def _plain_encoder(stored: dict, tokenizer):
     """Encodes texts in which no two white spaces meet, or None where the
     vocabulary does not allow it.
 
@@ -54,8 +54,6 @@ def _plain_encoder(path: str, tokenizer):
     pair the merge list names.  That is the same when the merged tokens have
     ascending ids and each comes out whole when encoded alone.
     """
-    with open(path, encoding="utf-8") as file:
-        stored = json.load(file)
     before = stored["pre_tokenizer"] or {}
     if stored["normalizer"] or before.get("type") != "ByteLevel" or before["add_prefix_space"] or not before["use_regex"]:
         return None
@@ -73,12 +71,10 @@ def _plain_encoder(path: str, tokenizer):
     return tiktoken.Encoding("plain", pat_str=words, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-def _word_encoder(path: str, tokenizer):
+def _word_encoder(stored: dict, tokenizer):
     """The same for a lower-case vocabulary whose words have their own last letters
     (``o</w>``).  A space after every word stands for its end: no word holds one,
     and joining it to the last letter comes first, before all merges."""
-    with open(path, encoding="utf-8") as file:
-        stored = json.load(file)
     steps = [step["type"] for step in (stored["normalizer"] or {}).get("normalizers", [])]
     splits = (stored["pre_tokenizer"] or {}).get("pretokenizers", [{}])
     if steps != ["NFC", "Replace", "Lowercase"] or splits[0].get("pattern") != {"Regex": WORD_PATTERN} or stored["model"]["end_of_word_suffix"] != WORD_END:
@@ -135,8 +131,12 @@ class ChunkedTokenizer:
         self.merges = self.tokenizer.model
         probe = ["a", " Ab", " Élan", "THE", " straße"]
         self.merges_alone = [self._merge(p) for p in probe] == self._encode(probe)
-        self.encode_words = _word_encoder(path, self.tokenizer)
-        self.encode_plain = self.encode_words or _plain_encoder(path, self.tokenizer)
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        self.encode_words = _word_encoder(stored, self.tokenizer)
+        self.encode_plain = self.encode_words or _plain_encoder(stored, self.tokenizer)
+        del stored
+        release_memory()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.characters = 0

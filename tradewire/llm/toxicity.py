@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradewire.llm.staging import by_value, lowest_hashes
+from tradewire.llm.staging import by_value, lowest_hashes, release_memory
 from tradewire.llm.words import NOT_ALPHANUMERIC, slices, words_of
 
 by_value(__name__)
@@ -147,6 +147,7 @@ def _with_severity(kept, parts):
                 found = sparse_rows(*_find_kept(kept.value, part))
                 yield batch.slice(at, len(part)).append_column("severity", pa.array(model.severity(*found, len(part))))
                 at += len(part)
+        release_memory()
 
     return severity
 
