@@ -9,7 +9,9 @@ The join is exact and never compares all documents with each other:
 3. Points meet in cells.  Of ``n`` shingles at least ``t * n`` must be in any
    partner, so two partners share one of the ``n - ceil(t * n) + 1`` shingles
    that come first in one common order.  The rarest come first, which keeps
-   passages that very many documents hold out of the cells.
+   passages that very many documents hold out of the cells.  Each keeps its place in
+   that order: nothing that a pair shares comes before its first common shingle, so
+   in that cell the places limit the overlap too.
 4. In a cell the points are packed into a flat list of leaves: sorted by set size,
    eight points to a leaf, each leaf bounded by its largest counts.  Leaves that
    cannot hold partners are skipped, then pairs of points.
@@ -17,7 +19,9 @@ The join is exact and never compares all documents with each other:
 
 Groups of many similar texts would still give many pairs that add nothing to
 the components.  So each cell first offers only the pairs with its most central
-point; once those are verified, only pairs between different components follow.
+point; a large cell has one such point per block, and those are paired with the
+most central of them.  Once these pairs are verified, cells within one component
+are done, and the others offer only pairs between different components.
 """
 
 from fractions import Fraction
@@ -25,11 +29,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.llm.components import connected_components
-from tradewire.llm.staging import broadcast_if_small, by_value, stage
+from tradewire.llm.staging import broadcast_if_small, by_value, release_memory, stage
 from tradewire.llm.words import shingle_sets
 
 by_value(__name__)
@@ -60,6 +64,8 @@ def _sketch_parts(k: int):
         for i, part in enumerate(parts):
             if part.any():
                 yield pa.record_batch({"part": pa.array([i], pa.int32()), "counts": pa.array([np.minimum(part, 65535).astype("<u2").tobytes()], pa.binary())})
+        del counts, parts
+        release_memory()
 
     return count
 
@@ -101,7 +107,7 @@ def _describe(k: int, share: Fraction, levels):
                 sizes.append(n)
                 order = (table[found >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64) << np.uint64(56)) | ((found << np.uint64(8)) >> np.uint64(8))
                 take = n - ceil(share * n) + 1 if n else 0
-                firsts.append(np.partition(order, take - 1)[:take].view(np.int64) if n else order.view(np.int64))
+                firsts.append(np.sort(np.partition(order, take - 1)[:take]).view(np.int64) if n else order.view(np.int64))
                 points.append(np.minimum(np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS), FULL).astype(np.uint8).tobytes())
             ends = np.cumsum([0, *map(len, firsts)])
             yield pa.record_batch(
@@ -114,6 +120,7 @@ def _describe(k: int, share: Fraction, levels):
                     "point": pa.array(points, pa.binary()),
                 }
             )
+        release_memory()
 
     return describe
 
@@ -132,8 +139,9 @@ class _Cells:
         column = lambda name: table.column(name).to_numpy()
         cell = np.cumsum(np.append(0, np.any([np.diff(column(c)) != 0 for c in ("token", "block_a", "block_b")], axis=0)))
         order = np.lexsort((column("node"), column("n_shingles"), cell))
-        self.share, self.cell = share, cell[order]
+        self.share, self.cell, self.token = share, cell[order], column("token")[order]
         self.node, self.n, self.component, self.second = (column(c)[order] for c in ("node", "n_shingles", "component", "second"))
+        self.left = self.n - column("place")[order]  # shingles from the common one on
         self.crossed = (column("block_a") != column("block_b"))[order]
         point = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint8).reshape(-1, GROUPS)[order].astype(np.uint16)
         self.point = np.where(point == FULL, np.uint16(65535), point)
@@ -155,7 +163,7 @@ class _Cells:
         at = np.arange(len(owner))
         keep = (self.node != self.node[hub])
         keep[keep] = self.may_link(at[keep], hub[keep])
-        yield at[keep], hub[keep]
+        return at[keep], hub[keep], hub[starts]
 
     def tree_pairs(self, at_once: int = 100_000):
         starts = np.flatnonzero(np.append(True, np.diff(self.cell) != 0))
@@ -184,23 +192,18 @@ class _Cells:
                 p, q = first[x][pair] + k // size[y][pair], first[y][pair] + k % size[y][pair]
                 keep = (p < q) & (self.component[p] != self.component[q]) & (~self.crossed[p] | (self.second[p] != self.second[q]))
                 p, q = p[keep], q[keep]
+                shared = np.minimum(self.left[p], self.left[q])
+                keep = shared * (self.share.denominator + self.share.numerator) >= self.share.numerator * (self.n[p] + self.n[q])
+                p, q = p[keep], q[keep]
                 keep = self.may_link(p, q)
                 yield p[keep], q[keep]
             at = to
 
 
-def _pairs(share: Fraction, central: bool):
-    """Pairs of nodes worth verifying, cell by cell; rows arrive sorted by cell."""
+def _by_cell(search):
+    """Apply ``search`` to whole cells; rows arrive sorted by cell."""
 
-    def pairs_of(table):
-        cells = _Cells(table, share)
-        for a, b in cells.central_pairs() if central else cells.tree_pairs():
-            a, b = cells.node[a], cells.node[b]
-            found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
-            if len(found):
-                yield pa.record_batch({"a": pa.array(found[:, 0]), "b": pa.array(found[:, 1])})
-
-    def pairs(batches):
+    def searched(batches):
         kept = []
         for batch in batches:
             if not batch.num_rows:
@@ -208,31 +211,80 @@ def _pairs(share: Fraction, central: bool):
             token = [batch.column(c).to_numpy() for c in ("token", "block_a", "block_b")]
             last = batch.num_rows - int(np.argmax(np.append(np.any([x[::-1] != x[-1] for x in token], axis=0), True)))
             if last:  # a cell begins in this batch: all before it is whole
-                yield from pairs_of(pa.Table.from_batches([*kept, batch.slice(0, last)]))
+                yield from search(pa.Table.from_batches([*kept, batch.slice(0, last)]))
                 kept = [batch.slice(last)]
             else:
                 same = not kept or all(kept[-1].column(c)[-1] == batch.column(c)[0] for c in ("token", "block_a", "block_b"))
                 if not same:
-                    yield from pairs_of(pa.Table.from_batches(kept))
+                    yield from search(pa.Table.from_batches(kept))
                     kept = []
                 kept.append(batch)
         if kept:
-            yield from pairs_of(pa.Table.from_batches(kept))
+            yield from search(pa.Table.from_batches(kept))
+        release_memory()
 
-    return pairs
+    return searched
 
 
-def _candidates(cells: DataFrame, share: Fraction, central: bool) -> DataFrame:
-    """Deal the cells out and search each one.  A cell above ``CELL_BLOCK`` rows
-    is cut into blocks, and each pair of blocks is a task's work of its own."""
-    blocks = F.ceil(F.col("members") / CELL_BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = cells.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select(
-        "token", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), (F.col("own") > F.col("other")).alias("second"), "node", "n_shingles", "component", "point"
-    )
-    dealt = dealt.repartition("token", "block_a", "block_b").sortWithinPartitions("token", "block_a", "block_b")
-    return dealt.mapInArrow(_pairs(share, central), "a long, b long").distinct()
+def _central(share: Fraction):
+    """Each point with the central one of its block, and that one with itself."""
+
+    def pairs_of(table):
+        cells = _Cells(table, share)
+        a, b, hubs = cells.central_pairs()
+        at = np.append(a, hubs)
+        yield pa.record_batch({"a": pa.array(cells.node[at]), "b": pa.array(cells.node[np.append(b, hubs)]), "token": pa.array(cells.token[at])})
+
+    return _by_cell(pairs_of)
+
+
+def _between(share: Fraction):
+    """Pairs of points of different components."""
+
+    def pairs_of(table):
+        cells = _Cells(table, share)
+        for a, b in cells.tree_pairs():
+            a, b = cells.node[a], cells.node[b]
+            found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
+            if len(found):
+                yield pa.record_batch({"a": pa.array(found[:, 0]), "b": pa.array(found[:, 1])})
+
+    return _by_cell(pairs_of)
+
+
+def _searched(dealt: DataFrame, search, schema: str) -> DataFrame:
+    dealt = dealt.select("token", "block_a", "block_b", "second", "node", "place", "n_shingles", "component", "point")
+    return dealt.repartition("token", "block_a", "block_b").sortWithinPartitions("token", "block_a", "block_b").mapInArrow(search, schema)
+
+
+def _blocks():
+    return F.ceil(F.col("members") / CELL_BLOCK).cast("int")
+
+
+def _own_block():
+    return F.pmod(F.xxhash64("node"), _blocks()).cast("int")
+
+
+def _central_pairs(spark: SparkSession, cells: DataFrame, share: Fraction) -> DataFrame:
+    """``(a, b)`` with a central point as ``b``: about one pair per point of a cell,
+    however large it is."""
+    in_one_block = lambda block: {"block_a": block, "block_b": block, "second": F.lit(False)}
+    found = stage(spark, _searched(cells.withColumns(in_one_block(_own_block())), _central(share), "a long, b long, token long"), "near-central")
+    hubs = found.where("a = b").select("token", F.col("a").alias("node"))
+    hubs = cells.where(_blocks() > 1).join(hubs, ["token", "node"], "left_semi")
+    over_blocks = _searched(hubs.withColumns(in_one_block(F.lit(0))), _central(share), "a long, b long, token long")
+    return found.union(over_blocks).where("a != b").select("a", "b").distinct()
+
+
+def _pairs_between(cells: DataFrame, components: DataFrame, share: Fraction) -> DataFrame:
+    """``(a, b)`` for points of different components.  A cell above ``CELL_BLOCK``
+    rows is cut into blocks, and each pair of blocks is a task's work of its own."""
+    cells = cells.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    divided = cells.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("token")
+    cells = cells.join(divided, "token", "left_semi")
+    dealt = cells.withColumn("own", _own_block()).withColumn("other", F.explode(F.sequence(F.lit(0), _blocks() - 1)))
+    dealt = dealt.withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other"), "second": F.col("own") > F.col("other")})
+    return _searched(dealt, _between(share), "a long, b long").distinct()
 
 
 def _sets(k: int):
@@ -242,13 +294,15 @@ def _sets(k: int):
             ends = np.cumsum([0, *map(len, found)])
             values = pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64())
             yield pa.record_batch({"node": batch.column("node"), "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
+        release_memory()
 
     return sets
 
 
 def _verified(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: DataFrame, k: int, share: Fraction) -> DataFrame:
     """The pairs whose full shingle sets are similar enough.  Only the texts of
-    nodes in a pair are read again."""
+    nodes in a pair are read again.  ``b`` may be in many pairs: its set joins last,
+    so it is sent once and not with every pair."""
     pairs = stage(spark, pairs, "near-pairs")
     in_pairs = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = stage(spark, nodes.join(in_pairs, "node").select("node", "some_text", "some_id"), "near-wanted")
@@ -289,14 +343,13 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, words: int = 5, s
     )
     nodes = stage(spark, nodes, "near-nodes")
 
-    meeting = nodes.select("node", F.explode("firsts").alias("token")).withColumn("members", F.count("*").over(Window.partitionBy("token"))).where("members > 1")
+    meeting = nodes.select("node", F.posexplode("firsts").alias("place", "token"))
+    members = meeting.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
     points = nodes.select("node", "n_shingles", "point")
-    cells = stage(spark, meeting.join(points, "node").withColumn("component", F.col("node")), "near-cells")
-    links = _verified(spark, docs, nodes, _candidates(cells, share, central=True), words, share)
+    cells = stage(spark, meeting.join(members, "token").join(points, "node").withColumn("component", F.col("node")), "near-cells")
+    links = _verified(spark, docs, nodes, _central_pairs(spark, cells, share), words, share)
     found = stage(spark, connected_components(spark, links), "near-components")
-
-    joined = cells.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = _verified(spark, docs, nodes, _candidates(joined, share, central=False), words, share)
+    more = _verified(spark, docs, nodes, _pairs_between(cells, found, share), words, share)
     found = connected_components(spark, links.union(more))
 
     of_set = nodes.select("node", "set_key", "least_id").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))

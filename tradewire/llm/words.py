@@ -16,7 +16,8 @@ from tradewire.llm.staging import by_value, worker_state
 by_value(__name__)
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+HASHED_BYTES = 1 << 18  # longer slices, such as one very long text, are hashed piece by piece
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
@@ -43,13 +44,16 @@ def _byte_values() -> np.ndarray:
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    kept = worker_state("powers", dict)
-    if kept.get("n", 0) < n:
-        n = max(n, SLICE_BYTES + 1)
+    """``BASE`` and its inverse to the powers below ``n``.  A worker keeps those
+    that one piece needs; only a single word longer than that takes more."""
+
+    def make(n):
         up, down = (np.full(n, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
         up[0] = down[0] = 1
-        kept.update(n=n, up=np.cumprod(up, dtype=np.uint64), down=np.cumprod(down, dtype=np.uint64))
-    return kept["up"], kept["down"]
+        return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+
+    kept = worker_state("powers", lambda: make(2 * HASHED_BYTES))
+    return kept if n <= 2 * HASHED_BYTES else make(n)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,15 +78,27 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES):
 
 
 class Hasher:
-    """Hashes of any byte range of one slice of texts."""
+    """Hashes of any byte ranges of one slice of texts."""
 
     def __init__(self, data: np.ndarray):
-        self.up, self.down = _powers(len(data) + 1)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(worker_state("byte values", _byte_values)[data] * self.up[: len(data)], out=self.sums[1:])
+        self.data = data
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+        """One hash per range; ``start`` ascends."""
+        found = np.empty(len(start), np.uint64)
+        values = worker_state("byte values", _byte_values)
+        at = 0
+        while at < len(start):
+            first = start[at]
+            to = int(np.searchsorted(start, first + HASHED_BYTES))
+            a, b = start[at:to] - first, end[at:to] - first
+            size = int(b.max())
+            up, down = _powers(size + 1)
+            sums = np.zeros(size + 1, np.uint64)
+            np.cumsum(values[self.data[first : first + size]] * up[:size], out=sums[1:])
+            found[at:to] = mix((sums[b] - sums[a]) * down[a])
+            at = to
+        return found
 
 
 def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, hasher_too: bool = False):
