@@ -64,22 +64,30 @@ def migrate_text_archive(spark: SparkSession, tables_dir: str, output: str = "")
     return lines.select("stream", "file_name", "line_no", F.when((F.col("outcome") != "quarantined") & (first != "null"), first).alias("id"), "outcome")
 
 
-def reconcile_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per record id, how often it landed and how often the text archive, the raw
-    archive and the search index hold it, to find lost and doubled records.
-
-    All sources go through one aggregation, so only partial counts are shuffled."""
-    parsed = parsed_envelopes(spark, tables_dir)
+def stored_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(stream, id, source): one row for each entry of the text archive, the raw archive
+    and the search index."""
     lines, raw, index = (table(spark, tables_dir, name) for name in ("archive_lines", "raw_archive", "index_snapshot"))
-    streams = {"FIX": ("HIVE_FIX", "fix"), "XML_TXT": ("HIVE_XMLTXT", "xml_txt")}
-    found = rows_where(parsed, F.col("outcome") != "DEAD", F.col("outcome").alias("stream"), F.col("guid").alias("id")).withColumn("source", F.lit("landed"))
-    for stream, (folder, index_name) in streams.items():
+    found = None
+    for stream, folder, index_name in (("FIX", "HIVE_FIX", "fix"), ("XML_TXT", "HIVE_XMLTXT", "xml_txt")):
         for source, ids in (
             ("archive_lines", read_archive(lines, folder).select("id")),
             ("raw_copies", raw.where(F.col("stream") == stream).select("id")),
             ("documents", index.where(F.col("index_name") == index_name).select(F.col("doc_id").alias("id"))),
         ):
-            found = found.union(ids.select(F.lit(stream), "id", F.lit(source)))
+            rows = ids.select(F.lit(stream).alias("stream"), "id", F.lit(source).alias("source"))
+            found = found.union(rows) if found else rows
+    return found
+
+
+def reconcile_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record id, how often it landed and how often the text archive, the raw
+    archive and the search index hold it, to find lost and doubled records.
+
+    All sources go through one aggregation, so only partial counts are shuffled."""
+    parsed = parsed_envelopes(spark, tables_dir)
+    landed = rows_where(parsed, F.col("outcome") != "DEAD", F.col("outcome").alias("stream"), F.col("guid").alias("id")).withColumn("source", F.lit("landed"))
+    found = landed.union(stored_ids(spark, tables_dir))
     sources = ("landed", "archive_lines", "raw_copies", "documents")
     return found.where("id is not null").groupBy("stream", "id").agg(*[F.count_if(F.col("source") == s).alias(s) for s in sources])
 

@@ -12,6 +12,8 @@ from tradewire.functions import fix as fixf
 from tradewire.functions import fix_dictionary as fixd
 from tradewire.operators.normalize import accepted_fix, fix_records, fix_tags, rows_where
 from tradewire.operators import sinks
+from tradewire.operators.archive import rank_within_groups
+from tradewire.operators.republish import republish_value
 from tradewire.operators.normalize import decode_envelopes, parse_envelopes
 from tradewire.plans.tables import envelopes, parsed_envelopes, spread, table_path
 from tradewire.session import run_dir
@@ -275,6 +277,18 @@ def fix_integrity_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def session_messages(spark: SparkSession, tables_dir: str, *extra) -> DataFrame:
+    """Good messages of the FIX sessions: guid, sender, target and number (tag 34), null
+    where it isn't 1 to 18 digits."""
+    parsed = parse_envelopes(spread(spark, read_envelopes(spark, table_path(tables_dir, "fix_sessions"))))
+    value = lambda tag: fixf.fix_tag_value(F.col("fix_text"), tag)
+    rows = rows_where(
+        parsed, accepted_fix(parsed), F.col("guid"), F.coalesce(value("49"), F.lit("")).alias("sender"),
+        F.coalesce(value("56"), F.lit("")).alias("target"), value("34").alias("number"), *extra,
+    )
+    return rows.withColumn("number", F.when(F.col("number").rlike("^[0-9]{1,18}\\z"), F.col("number")).try_cast("long"))
+
+
 SEQUENCE_BLOCK = 100_000
 
 
@@ -284,15 +298,8 @@ def fix_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Numbers are compared within blocks of ``SEQUENCE_BLOCK``, then block by
     block, so a pair that sends most of the messages is spread over tasks."""
-    sessions = read_envelopes(spark, table_path(tables_dir, "fix_sessions"))
-    parsed = parse_envelopes(spread(spark, sessions))
-    value = lambda tag: fixf.fix_tag_value(F.col("fix_text"), tag)
-    rows = rows_where(
-        parsed, accepted_fix(parsed), F.col("guid"), F.coalesce(value("49"), F.lit("")).alias("sender"),
-        F.coalesce(value("56"), F.lit("")).alias("target"), value("34").alias("number"),
-    )
-    pair = ["sender", "target"]
-    seen = rows.where(F.col("number").rlike("^[0-9]{1,18}\\z")).withColumn("number", F.col("number").cast("long"))
+    rows, pair = session_messages(spark, tables_dir), ["sender", "target"]
+    seen = rows.where("number is not null")
     # Distinct ids are counted from one row per id, not gathered per number.
     per_id = seen.groupBy(*pair, "number", "guid").agg(F.count(F.lit(1)).alias("n"))
     numbers = per_id.groupBy(*pair, "number").agg(F.sum("n").alias("deliveries"), F.count("guid").alias("ids"))
@@ -308,3 +315,25 @@ def fix_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(0).cast("long").alias("deliveries"), F.lit(0).cast("long").alias("ids"),
     )
     return missing.union(repeated)
+
+
+def republish_fix_in_order(spark: SparkSession, tables_dir: str, output: str = "") -> DataFrame:
+    """Republish each message number of a FIX session once, from its earliest delivery,
+    in order of number; returns what was sent.
+
+    The ``outbox`` is sorted by sender, target and position across its files.  Messages
+    without a usable number go to ``quarantine``.  Deliveries are reduced to one before the
+    XML is rendered, and a busy session is numbered in slices over several tasks."""
+    out = output or run_dir(spark, "republish_fix_in_order")
+    messages = session_messages(spark, tables_dir, F.col("received_at"), F.col("text"))
+    sinks.write_batch(messages.where("number is null").drop("number"), f"{out}/quarantine", 0)
+    pair = ["sender", "target"]
+    # The text is compared last, so equal deliveries give the same message in every run.
+    delivery = F.struct("received_at", F.col("guid").isNull().alias("no_id"), F.col("guid").alias("id"), "text")
+    first = messages.where("number is not null").groupBy(*pair, "number").agg(F.min(delivery).alias("first"))
+    placed = rank_within_groups(first, pair, ["number"]).select(*pair, "number", F.col("rank").cast("long").alias("position"), "first.*")
+    in_order = placed.repartitionByRange(*pair, "position").sortWithinPartitions(*pair, "position")
+    value = republish_value(fixf.fix_xml_from_text(F.col("text")), F.col("text"))
+    sent = [*pair, "number", "position", "id", "received_at"]
+    sinks.write_batch(in_order.select(*sent, value.alias("value")), f"{out}/outbox", 0)
+    return sinks.read_tables(spark, out, "outbox").select(*sent)
