@@ -1,6 +1,7 @@
 import random
 import re
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,8 @@ import pytest
 
 from tradewire.llm.chat import format_conversations, parse, read_conversations, render
 from tradewire.llm.fingerprints import GRAM, WINDOW, fingerprint, fingerprints_of, likeness, read_fingerprint
-from tradewire.llm.pii import find_personal_data, pattern_spans, redact_personal_data
+from tradewire.llm.pii import Tagger, all_spans, find_personal_data, pattern_spans, redact_personal_data, train_tagger
+from tradewire.llm.pii_examples import labelled_lines
 from tradewire.llm.quality import quality_scores
 from tradewire.llm.toxicity import TOXIC, with_severity
 
@@ -139,3 +141,43 @@ def test_severity_holds_for_very_long_texts(spark, data_dir):
     both = docs.select("doc_id", "text").union(long.select("doc_id", "text"))
     scored = with_severity(spark, both, labels.where("doc_id % 3 != 0")).where("doc_id < 0").select("doc_id", "severity").collect()
     assert {r.doc_id: int(r.severity >= TOXIC) for r in scored} == {i: toxic for i, _, toxic in rows}
+
+
+def test_cards_match_a_plain_check():
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    r = random.Random(4)
+    pieces = ["4111", "1111", "1", "0", " ", "-", "  ", "x", "4111 1111 1111 1111"]  # the well-known test number and parts of it
+    for _ in range(5000):
+        text = "".join(r.choices(pieces, k=r.randint(0, 14)))
+        runs = [(m.span(), re.sub("[^0-9]", "", m[0])) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)]
+        assert [s[1:] for s in pattern_spans(text) if s[0] == "card"] == [span for span, digits in runs if 16 <= len(digits) <= 19 and luhn(digits)]
+
+
+def test_decoding_finds_the_best_of_all_labellings():
+    r = np.random.default_rng(1)
+    labels = 4
+    tagger = Tagger(r.normal(size=(30, labels)), r.normal(size=(labels, labels)))
+    chains = [r.integers(0, 30, (n, 3)) for n in (1, 2, 5, 3, 5, 1)]
+    for chain, found in zip(chains, tagger.decode(chains)):
+        def score(path):
+            steps = [0, *path, 0]
+            return sum(tagger.emit[f, l] for row, l in zip(chain, path) for f in row) + sum(tagger.move[a, b] for a, b in zip(steps, steps[1:]))
+        assert tuple(found) == max(product(range(labels), repeat=len(chain)), key=score)
+
+
+def test_data_is_known_by_the_words_around_it():
+    # Made-up addresses, passwords and account numbers.
+    tagger = train_tagger(labelled_lines())
+    found = {
+        "Write to jane at example dot org, please.": [("email", "jane at example dot org")],
+        "ask tom [at] mailhost [dot] co [dot] uk": [("email", "tom [at] mailhost [dot] co [dot] uk")],
+        "the password: correcthorsebattery works": [("secret", "correcthorsebattery")],
+        "her ssn 219-09-9999 is on file": [("secret", "219-09-9999")],
+        "Look at the dot below.": [], "The password: see the next page.": [], "A token of thanks: bread.": [], "dot dot dot": [], "password:": [], "at dot ": [],
+    }
+    for text, (_, spans) in zip(found, all_spans(list(found), tagger)):
+        assert [(kind, text[start:end]) for kind, start, end in spans] == found[text], text
+    for piece in ("token=", "dot ", "(dot)", "x", "a=1:", " at x dot y", "password: "):
+        all_spans([piece * 10_000], tagger)

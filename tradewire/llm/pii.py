@@ -5,9 +5,10 @@ numbers that are written in full.  A linear-chain conditional random field adds
 what they miss, such as local phone numbers, spelled credentials and addresses
 with a word for the at sign.  It reads word shapes and neighbouring words.
 
-Only words with a digit or an at sign can be personal data.  All others are fixed
-as ordinary words, and a chain that passes through a fixed label splits there, so
-decoding just the runs of possible words gives the best labelling of a whole text.
+Only some words can be personal data: those with a digit or an at sign, the one after
+``password:`` and the like, and those of an address such as ``ana at mail dot org``.  All
+others are fixed as ordinary words, and a chain that passes through a fixed label splits
+there, so decoding just the runs of possible words gives the best labelling of a whole text.
 """
 
 import re
@@ -15,6 +16,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,30 +164,76 @@ def _around(words: list[str], i: int) -> tuple[str, str, str]:
 
 def _runs(words: list[str]) -> list[list[int]]:
     """Neighbouring words that can be personal data."""
-    return [[i for i, _ in run] for telling, run in groupby(enumerate(words), key=lambda w: bool(TELLING.search(w[1]))) if telling]
+    ends = np.cumsum([len(word) + 1 for word in words])
+    return [[int(np.searchsorted(ends, start, "right")) for start, _ in run] for run in _possible_words(" ".join(words))]
 
 
 WORD = re.compile(r"\S+")
 #: The word before a possible one, that word, and the one after, without scanning
 #: the words between.
 BEFORE = 200
+ASSIGNED = re.compile(r"[:=]\s*(?=\S)")
+SECRET_NAMES = ("password", "passwd", "passphrase", "secret", "token", "api_key", "api-key", "apikey", "api key")
+AT_WORDS = frozenset(["at", *(f"{a}at{b}" for a, b in ("[]", "()", "{}", "<>"))])
+DOT_WORDS = frozenset(word.replace("at", "dot") for word in AT_WORDS)
+#: A word of its own, in brackets or not.
+SPELLED_DOT = re.compile(r"(?:(?<=\s)|(?<=\s[\[({<]))[Dd][Oo][Tt][\])}>]?(?=\s)")
+#: What every text with such words contains.
+CUES = "(?i)dot|pass|secret|token|api.?key"
 
 
-def _possible_words(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of words with a digit or an at sign, as (start, end)."""
-    runs, end = [], 0
-    hit = TELLING.search(text)
+def _word_at(text: str, at: int) -> tuple[int, int]:
+    start = at
+    while start and not text[start - 1].isspace():
+        start -= 1
+    return start, WORD.match(text, at).end()
+
+
+def _words_with_digits(text: str):
+    end, hit = 0, TELLING.search(text)
     while hit:
         start = hit.start()
         while start > end and not text[start - 1].isspace():
             start -= 1
-        stop = WORD.match(text, hit.start()).end()
+        end = WORD.match(text, hit.start()).end()
+        yield start, end
+        hit = TELLING.search(text, end)
+
+
+def _assigned_secrets(text: str):
+    """The word that a colon or an equals sign gives to a password or the like."""
+    end = 0
+    for sign in ASSIGNED.finditer(text):
+        if sign.end() >= end and text[max(0, sign.start() - 12) : sign.start()].rstrip(" \"'").lower().endswith(SECRET_NAMES):
+            start, end = _word_at(text, sign.end())
+            yield start, end
+
+
+def _spelled_addresses(text: str):
+    """The words of ``name at host dot domain``, with further ``dot`` parts."""
+    for hit in SPELLED_DOT.finditer(text):
+        words, at = [], hit.start()
+        while len(words) < 4:  # dot, host, at, name
+            words.append(_word_at(text, at))
+            at = words[-1][0] - 1
+            while at >= 0 and text[at].isspace():
+                at -= 1
+            if at < 0:
+                break
+        after = WORD.search(text, words[0][1])
+        link = text[slice(*words[2])].lower() if len(words) == 4 and words[2][1] - words[2][0] <= 5 else ""
+        if after and (link in AT_WORDS or link in DOT_WORDS):
+            yield from (*words, after.span())
+
+
+def _possible_words(text: str) -> list[list[tuple[int, int]]]:
+    """Runs of words that can be personal data, as (start, end)."""
+    runs = []
+    for start, stop in sorted({*_words_with_digits(text), *_assigned_secrets(text), *_spelled_addresses(text)}):
         if runs and not text[runs[-1][-1][1] : start].strip():
             runs[-1].append((start, stop))
         else:
             runs.append([(start, stop)])
-        end = stop
-        hit = TELLING.search(text, stop)
     return runs
 
 
@@ -258,6 +306,7 @@ def _find(weights, redact: bool):
             for _, part in slices(batch.column("text")):
                 data, offsets = text_bytes(part)
                 hits = np.diff(np.concatenate([[0], np.cumsum(telling[data])])[offsets]) > 0
+                hits |= pc.match_substring_regex(part, CUES).fill_null(False).to_numpy(zero_copy_only=False)
                 rows = np.flatnonzero(hits)
                 spans = dict(zip(rows.tolist(), all_spans(part.take(pa.array(rows)).to_pylist(), tagger)))
                 rest = batch.slice(at, len(part))

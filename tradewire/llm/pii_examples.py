@@ -21,6 +21,18 @@ LINES = [
     "section {version} , item {small}", "the {ordinal} time", "{large} readers saw it", "isbn {isbn} in print", "follow {handle} there", "under the {licence} license",
 ]
 
+#: Data without a digit or an at sign, which only the words around it give away, and
+#: numbers that look like phone numbers; with ordinary words in the same places.
+CUED_LINES = [
+    "write to {spelled} today", "{spelled}", "ask {spelled} for it", "mail {spelled} .",
+    "password: {phrase} .", "password = {phrase} in the file", "secret: {phrase}", "token: {phrase} and more", "password={phrase} was set", "the passphrase: {phrase} is old",
+    "ssn {account} on file", "social security {account} .", "number {card} here", "number {card} .", "iban {iban} is due", "pay to {iban}", "account {iban} was closed",
+    "look at the dot below", "aim at each dot on screen", "stare at one dot then rest", "point at a dot and wait",
+    "password: required for all", "token = a word or sign", "secret: he never wrote", "password: see below", "token: none given", "the secret: the last chapter", "password: yes",
+]
+#: What the words of a slot are labelled; other slots hold ordinary words.
+LABEL_OF = {kind: kind for kind in ("phone", "email", "ip", "card", "secret")} | {"spelled": "email", "phrase": "secret", "account": "secret", "iban": "secret"}
+
 
 def _digits(r: random.Random, n: int) -> str:
     return "".join(r.choice("0123456789") for _ in range(n))
@@ -52,18 +64,31 @@ def _value(r: random.Random, slot: str) -> str:
     )
 
 
+def _cued_value(r: random.Random, slot: str) -> str:
+    d, name = lambda n: _digits(r, n), lambda n: "".join(r.choice("abcdefghiklmnoprstuvw") for _ in range(n))
+    at, dot = r.choice([("at", "dot"), ("[at]", "[dot]"), ("(at)", "(dot)"), ("at", "dot")])
+    return r.choice(
+        {
+            "spelled": [f"{name(5)} {at} {name(7)} {dot} {end}" for end in ("org", "com", "net", f"{name(4)} {dot} org")],
+            "phrase": [name(r.randint(12, 28)) for _ in range(2)],
+            "account": [f"{d(3)}-{d(2)}-{d(4)}"],
+            "iban": [f"{r.choice(['DE', 'FR', 'GB'])}{d(2)} {d(4)} {d(4)} {d(4)} {d(4)} {d(2)}"],
+        }[slot]
+    )
+
+
 def labelled_lines(copies: int = 8) -> list[tuple[list[str], list[str]]]:
     """(words, labels) of every line with ``copies`` sets of values; the label of
     an ordinary word is the empty string."""
     r, found = random.Random(5), []
-    for line in LINES * copies:
+    for line in (LINES + CUED_LINES) * copies:
         words, labels = [], []
         for part in line.split(" "):
             head, brace, rest = part.partition("{")
-            value = head + _value(r, rest.rstrip("}")) if brace else part
-            kind = rest.rstrip("}") if brace else ""
+            kind = rest.rstrip("}")
+            value = head + (_cued_value if kind in ("spelled", "phrase", "account", "iban") else _value)(r, kind) if brace else part
             for word in value.split(" "):
                 words.append(word)
-                labels.append(kind if kind in ("phone", "email", "ip", "card", "secret") else "")
+                labels.append(LABEL_OF.get(kind, ""))
         found.append((words, labels))
     return found
