@@ -8,7 +8,7 @@ place, never exploded and regrouped, so parsing adds no shuffle.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradewire.functions.text import col_of, xml_escape_text
+from tradewire.functions.text import col_of, number_repeats, xml_escape_text
 
 SOH = "\x01"
 
@@ -99,15 +99,10 @@ def fix_field_array(pieces) -> Column:
 
 def with_occurrence(fields) -> Column:
     """Add ``occurrence``: the 1-based count of the field's tag so far in the message."""
-    f = col_of(fields)
-    return F.transform(
-        f,
-        lambda e, i: F.struct(
-            e["pos"].alias("pos"),
-            e["section"].alias("section"),
-            e["tag"].alias("tag"),
-            F.size(F.filter(F.slice(f, 1, i + 1), lambda g: g["tag"] == e["tag"])).alias("occurrence"),
-            e["value"].alias("value"),
+    return number_repeats(
+        fields, "tag", "pos",
+        lambda e, n: F.struct(
+            e["pos"].alias("pos"), e["section"].alias("section"), e["tag"].alias("tag"), n.alias("occurrence"), e["value"].alias("value")
         ),
     )
 

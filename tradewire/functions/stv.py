@@ -9,7 +9,7 @@ a message never shuffles.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradewire.functions.text import col_of, trim_control, xml_escape_attr
+from tradewire.functions.text import col_of, number_repeats, trim_control, xml_escape_attr
 
 # XML 1.0 (fifth edition) Name production: NameStartChar then NameChar*.
 _NAME_START = (
@@ -95,19 +95,10 @@ def stv_array_lines(entries) -> Column:
 
 
 def number_within_name(array_lines) -> Column:
-    """Add ``pos`` to each array entry: its arrival order within its array.
-
-    Pass a column (not an expression): the array is read again inside the lambda.
-    """
-    arr = col_of(array_lines)
-    return F.transform(
-        arr,
-        lambda e, i: F.struct(
-            e["line_no"].alias("line_no"),
-            e["name"].alias("name"),
-            F.size(F.filter(F.slice(arr, 1, i + 1), lambda g: g["name"] == e["name"])).alias("pos"),
-            e["value"].alias("value"),
-        ),
+    """Add ``pos`` to each array entry: its arrival order within its array."""
+    return number_repeats(
+        array_lines, "name", "line_no",
+        lambda e, n: F.struct(e["line_no"].alias("line_no"), e["name"].alias("name"), n.alias("pos"), e["value"].alias("value")),
     )
 
 

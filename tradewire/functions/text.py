@@ -51,3 +51,33 @@ def drop_trailing_empty(arr) -> Column:
 
 def sha256_hex(c) -> Column:
     return F.sha2(col_of(c), 256)
+
+
+def bound(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once, however often the body's lambdas
+    read it; a plain expression would be computed again for every element."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def number_repeats(rows, key: str, place: str, build) -> Column:
+    """``build(row, n)`` for each struct of an array, where ``n`` counts the rows with the
+    same ``key`` so far in order of ``place``.
+
+    The struct built must begin with ``place``, which orders the result.  Rows are sorted
+    by key once and each run is numbered on its own, so long arrays cost little more
+    than their sort."""
+    by_key = F.array_sort(F.transform(col_of(rows), lambda r: F.struct(r[key].alias("key"), r[place].alias("place"), r.alias("row"))))
+
+    def numbered(ordered, starts):
+        def run(start, k):
+            end = F.coalesce(F.get(starts, k + 1), F.size(ordered))
+            return F.transform(F.slice(ordered, start + 1, end - start), lambda r, i: build(r["row"], i + 1))
+
+        return F.array_sort(F.flatten(F.transform(starts, run)))
+
+    def with_starts(ordered):
+        n = F.size(ordered)
+        begins = lambda i: (i >= 0) & (i < n) & ((i == 0) | (F.get(ordered, i - 1)["key"] != F.get(ordered, i)["key"]))
+        return bound(F.filter(F.sequence(F.lit(0), n - 1), begins), lambda starts: numbered(ordered, starts))
+
+    return bound(by_key, with_starts)

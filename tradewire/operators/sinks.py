@@ -3,7 +3,6 @@ own batch (``batch_id=N``), so a retried micro-batch or a rerun of a batch job
 rewrites the same files instead of adding rows.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +59,16 @@ def normalized_batch(parsed: DataFrame, with_xml: bool = True, keep: tuple = ())
     )
 
 
+def stored_batch(norm: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """A normalized batch written to ``NORMALIZED`` and read back.  However large the
+    batch, executors hold none of it, a lost one costs no second parse, and each sink
+    reads only the columns it needs."""
+    write_batch(norm, f"{out_dir}/NORMALIZED", batch_id)
+    return norm.sparkSession.read.schema(norm.schema).parquet(batch_folder(f"{out_dir}/NORMALIZED", batch_id))
+
+
 def split_outputs(norm: DataFrame) -> dict:
-    """The FIX, XML_TXT and dead-letter rows of a persisted normalized batch."""
+    """The FIX, XML_TXT and dead-letter rows of a stored normalized batch."""
     return {
         "FIX": norm.filter(F.col("fix").isNotNull()).select("fix.*").select(*FIX_RECORD_COLUMNS),
         "XML_TXT": norm.filter(F.col("xml_txt").isNotNull()).select("xml_txt.*").select(*XML_TXT_RECORD_COLUMNS),
@@ -74,15 +81,12 @@ def ingest_batch(messages: DataFrame, out_dir: str, batch_id: int = 0, strict: b
     the FIX, XML_TXT, dead-letter and outcome tables under ``out_dir``.  The
     outcome table has one row per input row, with the ``keep`` columns too.
 
-    The normalized batch is persisted once and the four writes read it, so no
-    message is parsed twice; it is unpersisted when the writes are done."""
-    norm = normalized_batch(parse_messages(messages, strict), keep=keep).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in split_outputs(norm).items():
-            write_batch(df, f"{out_dir}/{name}", batch_id)
-        write_batch(norm.select(*OUTCOME_COLUMNS, *keep), f"{out_dir}/OUTCOMES", batch_id)
-    finally:
-        norm.unpersist()
+    The normalized batch is stored once and the four writes read it, so no message
+    is parsed twice."""
+    norm = stored_batch(normalized_batch(parse_messages(messages, strict), keep=keep), out_dir, batch_id)
+    for name, df in split_outputs(norm).items():
+        write_batch(df, f"{out_dir}/{name}", batch_id)
+    write_batch(norm.select(*OUTCOME_COLUMNS, *keep), f"{out_dir}/OUTCOMES", batch_id)
 
 
 SINKS = ("republish", "archive", "index")
@@ -103,31 +107,28 @@ def feed_sinks(messages: DataFrame, out_dir: str, batch_id: int = 0, normalize:
     if not normalize:
         messages.select(F.lit(1)).write.format("noop").mode("overwrite").save()
         return
-    norm = normalized_batch(parse_messages(messages), keep=("received_at",)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = split_outputs(norm)
-        write_batch(out["DEAD"], f"{out_dir}/DEAD", batch_id)
-        if "republish" in sinks:
-            payloads = republish_values(out["FIX"], out["XML_TXT"])
-            if republish_target:
-                write_republished(payloads, republish_target, batch_id)
-            else:
-                write_outbox(payloads, f"{out_dir}/outbox", batch_id)
-        if "republish_by_path" in sinks:
-            write_path_outboxes(norm, f"{out_dir}/outboxes", batch_id)
-        if "archive" in sinks:
-            write_rolling_archive(out["FIX"], out["XML_TXT"], f"{out_dir}/archive", batch_id, max_records, inline_raw)
-            if archive_raw:
-                timed = norm.select("received_at", "fix", "xml_txt")
-                fix = timed.filter(F.col("fix").isNotNull()).select("fix.*", "received_at")
-                xt = timed.filter(F.col("xml_txt").isNotNull()).select("xml_txt.*", "received_at")
-                add_raw_copies(archive.raw_copies(fix, xt), out_dir, batch_id, existing_raw)
-        if "index" in sinks:
-            docs = index.index_documents(out["FIX"], out["XML_TXT"])
-            write_index_bulk(docs, f"{out_dir}/index", batch_id, bulk_size)
-        write_batch(receipts(norm, sinks), f"{out_dir}/RECEIPTS", batch_id)
-    finally:
-        norm.unpersist()
+    norm = stored_batch(normalized_batch(parse_messages(messages)), out_dir, batch_id)
+    out = split_outputs(norm)
+    write_batch(out["DEAD"], f"{out_dir}/DEAD", batch_id)
+    if "republish" in sinks:
+        payloads = republish_values(out["FIX"], out["XML_TXT"])
+        if republish_target:
+            write_republished(payloads, republish_target, batch_id)
+        else:
+            write_outbox(payloads, f"{out_dir}/outbox", batch_id)
+    if "republish_by_path" in sinks:
+        write_path_outboxes(norm, f"{out_dir}/outboxes", batch_id)
+    if "archive" in sinks:
+        write_rolling_archive(out["FIX"], out["XML_TXT"], f"{out_dir}/archive", batch_id, max_records, inline_raw)
+        if archive_raw:
+            timed = norm.select("received_at", "fix", "xml_txt")
+            fix = timed.filter(F.col("fix").isNotNull()).select("fix.*", "received_at")
+            xt = timed.filter(F.col("xml_txt").isNotNull()).select("xml_txt.*", "received_at")
+            add_raw_copies(archive.raw_copies(fix, xt), out_dir, batch_id, existing_raw)
+    if "index" in sinks:
+        docs = index.index_documents(out["FIX"], out["XML_TXT"])
+        write_index_bulk(docs, f"{out_dir}/index", batch_id, bulk_size)
+    write_batch(receipts(norm, sinks), f"{out_dir}/RECEIPTS", batch_id)
 
 
 def receipts(norm: DataFrame, sinks) -> DataFrame:

@@ -209,16 +209,14 @@ def lookup_trade(spark: SparkSession, envelopes_df: DataFrame, lookup_id: str) -
     return fix.unionByName(xt)
 
 
-def trade_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Support-desk lookup of one message id across both streams.  The id looked
-    up is the most delivered guid of the landing table (ties to the smallest),
-    found by an aggregate that returns one value to the driver."""
+def trade_lookup(spark: SparkSession, tables_dir: str, lookup_id: str = "") -> DataFrame:
+    """Support-desk lookup of one message id across both streams.  Without an id, the
+    most delivered one of the landing table is looked up (ties to the smallest)."""
     env = envelopes(spark, tables_dir)
-    busiest = (
-        env.filter(F.col("guid").isNotNull()).groupBy("guid").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("guid").asc()).limit(1).collect()
-    )
-    lookup_id = busiest[0]["guid"] if busiest else ""
+    if not lookup_id:
+        counts = env.where("guid is not null").groupBy("guid").agg(F.count(F.lit(1)).alias("n"))
+        busiest = counts.orderBy(F.col("n").desc(), "guid").first()
+        lookup_id = busiest["guid"] if busiest else ""
     return lookup_trade(spark, env, lookup_id)
 
 
