@@ -19,7 +19,7 @@ from tradewire.operators.normalize import dead_letter_rows, fix_records, parse_e
 from tradewire.plans.fix_queries import fix_timestamp
 from tradewire.schemas import ENVELOPE_SCHEMA, KAFKA_SCHEMA
 from tradewire.sources.kafka import split_envelopes
-from tradewire.sources.landing import wrap_text_messages
+from tradewire.sources.landing import read_bare_text, wrap_text_messages
 
 T0 = datetime.datetime(2026, 3, 2, 9, 0, tzinfo=datetime.timezone.utc)
 FIX_EXAMPLE = (
@@ -161,6 +161,17 @@ def test_kafka_split_rules(spark):
     assert got[2]["payload"] == "p" and got[3]["filename"] == ""
 
 
+def test_bare_text_folder_is_scanned_by_many_tasks(spark, scratch):
+    for n in range(100):
+        with open(f"{scratch}/msg-{n}.txt", "wb") as fh:
+            fh.write(b"" if n % 25 == 0 else f"<m>{n}</m>\n".encode())
+    open(f"{scratch}/_SUCCESS", "wb").close()  # a marker, not a message
+    messages = read_bare_text(spark, scratch)
+    assert "FileScan binaryFile" in messages._jdf.queryExecution().executedPlan().toString()
+    found = sorted(r["value"] for r in messages.collect())
+    assert found == sorted("" if n % 25 == 0 else f"<m>{n}</m>\n" for n in range(100))
+
+
 def test_bare_text_guid_is_content_hash(spark):
     text = "﻿<a/>\n"
     bare = spark.createDataFrame([(text,), (text,), ("   ",)], "value string")

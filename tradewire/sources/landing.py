@@ -28,14 +28,16 @@ def read_envelopes(spark: SparkSession, path: str, streaming: bool = False, max_
 def read_bare_text(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Payloads that arrive as files without an envelope: one whole file per message.
 
-    The batch read lists whole files on the executors with ``binaryFiles``,
-    which, unlike the DataFrame file sources, also returns zero-byte files:
-    an empty file is an empty message, not a missing one.  The streaming read
-    uses the text file stream (which skips zero-byte files)."""
+    An empty file is an empty message, not a missing one.  Spark's file sources list
+    zero-byte files but give no rows for them, so the batch read adds a row for each.
+    The streaming read skips them."""
     if streaming:
         return spark.readStream.schema(BARE_TEXT_SCHEMA).text(folder, wholetext=True)
-    files = spark.createDataFrame(spark.sparkContext.binaryFiles(folder), "path string, content binary")
-    return files.select(utf8_text(F.col("content")).alias("value"))
+    files = spark.read.format("binaryFile").load(folder)
+    empty = len(files._jdf.inputFiles()) - files.count()  # counted in place: no path is fetched
+    # A task reads some thirty files; rebalancing joins their messages to fuller partitions.
+    messages = files.select("content").hint("rebalance").select(utf8_text(F.col("content")).alias("value"))
+    return messages.union(spark.range(empty).select(F.lit("").alias("value")))
 
 
 def wrap_text_messages(bare: DataFrame, message_type: str, received_at: Column = None, path: Column = None) -> DataFrame:
