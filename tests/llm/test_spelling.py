@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 
 from tradewire.llm.spelling import near_words, signatures, spelling_variants, word_counts
+from tradewire.llm.staging import stage
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -32,6 +33,12 @@ def test_near_words_meet_on_a_signature():
             assert bin((int(folded[i]) ^ int(folded[j])) % 2**64).count("1") <= 2
 
 
+def test_signatures_stay_off_the_driver(spark):
+    words = spark.createDataFrame(list(made_up_words().items()), "word string, n long")
+    stored = stage(spark, words, "stored-words")
+    assert "Broadcast" not in near_words(stored)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_variants_against_comparing_all_words(spark):
     words = made_up_words()
     near = {w: [v for v in words if one_edit(v, w)] for w in words}

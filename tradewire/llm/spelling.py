@@ -114,6 +114,9 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = words.select("word", "n").mapInArrow(_signed, "word string, n long, folded long, signatures array<long>")
     signed = signed.select("word", "n", "folded", F.explode("signatures").alias("signature"))
     a, b = (signed.select("signature", *(F.col(c).alias(f"{side}_{c}") for c in ("word", "n", "folded"))) for side in "ab")
+    # The planner sizes both sides by the stored words, before each gets its signatures,
+    # and would send millions of rows through the driver; merging keeps them on executors.
+    a = a.hint("merge")
     near = (F.col("a_word") < F.col("b_word")) & (F.bit_count(F.col("a_folded").bitwiseXOR(F.col("b_folded"))) <= 2)
     pairs = a.join(b.withColumnRenamed("signature", "met"), (F.col("signature") == F.col("met")) & near & (F.levenshtein("a_word", "b_word", 1) == 1))
     return pairs.select(F.col("a_word").alias("a"), F.col("a_n").alias("n_a"), F.col("b_word").alias("b"), F.col("b_n").alias("n_b")).distinct()
@@ -143,8 +146,8 @@ def spelling_variants(spark: SparkSession, words: DataFrame, ratio: int = 5) ->
     roots = found.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         after = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = stage(spark, roots.join(after, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "word-roots")
+        roots = stage(spark, roots.hint("merge").join(after, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "word-roots")
         if roots.where("moved").isEmpty():
             break
         roots = roots.drop("moved")
-    return found.join(roots.drop("moved"), "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return found.hint("merge").join(roots.drop("moved"), "word", "left").withColumn("root", F.coalesce("root", "word"))
