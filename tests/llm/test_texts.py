@@ -13,6 +13,7 @@ from tradewire.llm.pii import Tagger, all_spans, find_personal_data, pattern_spa
 from tradewire.llm.pii_examples import labelled_lines
 from tradewire.llm.quality import quality_scores
 from tradewire.llm.toxicity import TOXIC, with_severity
+from tradewire.llm.words import words_of, words_per_text
 
 
 def test_shared_passages_share_a_hash():
@@ -181,3 +182,12 @@ def test_data_is_known_by_the_words_around_it():
         assert [(kind, text[start:end]) for kind, start, end in spans] == found[text], text
     for piece in ("token=", "dot ", "(dot)", "x", "a=1:", " at x dot y", "password: "):
         all_spans([piece * 10_000], tagger)
+
+
+def test_word_beginnings_and_counts_without_whole_hashes():
+    texts = pa.array(["alphabet Zebra-crossings é", None, "", "a  bcdefghijk\tl", "xy"])
+    words, hasher = words_of(texts, hasher_too=True)
+    assert words_per_text(texts).tolist() == [3, 0, 0, 3, 1] == np.bincount(words.row, minlength=5).tolist()
+    for n, (longer, hashes) in zip((2, 4, 9), hasher.beginnings(words.start, words.end, (2, 4, 9))):
+        assert longer.tolist() == np.flatnonzero(words.end - words.start > n).tolist()
+        assert (hashes == hasher.of(words.start[longer], words.start[longer] + n)).all()

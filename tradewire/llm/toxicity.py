@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewire.llm.staging import by_value, lowest_hashes, release_memory
-from tradewire.llm.words import NOT_ALPHANUMERIC, slices, words_of
+from tradewire.llm.words import NOT_ALPHANUMERIC, slices, words_of, words_per_text
 
 by_value(__name__)
 
@@ -31,12 +31,10 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(row, feature) of every different feature of every text: 64-bit hashes of
     whole words and of their first bytes, in lower case for A-Z."""
     words, hasher = words_of(texts, NOT_ALPHANUMERIC, hasher_too=True)
-    length = words.end - words.start
     rows, found = [words.row], [words.hash]
-    for n in BEGINNINGS:
-        long = length > n
+    for n, (long, hashes) in zip(BEGINNINGS, hasher.beginnings(words.start, words.end, BEGINNINGS)):
         rows.append(words.row[long])
-        found.append(hasher.of(words.start[long], words.start[long] + n) ^ np.uint64(n))
+        found.append(hashes ^ np.uint64(n))
     return np.concatenate(rows), np.concatenate(found)
 
 
@@ -65,10 +63,15 @@ def _find_kept(known: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     """Places in ``known`` (sorted) of each text's features, how often it has
     them, how many it has, and its words."""
     rows, found = text_features(texts)
+    # Most features are unknown; their first 16 bits already tell for nearly all of them.
+    possible = np.zeros(1 << 16, bool)
+    possible[known >> np.uint64(48)] = True
+    maybe = np.flatnonzero(possible[found >> np.uint64(48)])
+    rows, found = rows[maybe], found[maybe]
     place = np.searchsorted(known, found)
     hit = known[np.minimum(place, len(known) - 1)] == found if len(known) else np.zeros(len(found), bool)
     rows, place, times = _distinct(rows[hit], place[hit].astype(np.uint64))
-    return place.astype(np.int64), times, np.bincount(rows, minlength=len(texts)), np.bincount(words_of(texts).row, minlength=len(texts))
+    return place.astype(np.int64), times, np.bincount(rows, minlength=len(texts)), words_per_text(texts)
 
 
 def _examples(kept):

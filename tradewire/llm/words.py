@@ -100,10 +100,22 @@ class Hasher:
             at = to
         return found
 
-
-def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, hasher_too: bool = False):
-    """The words of every text: runs of bytes other than ``separators``."""
-    data, offsets = text_bytes(texts)
+    def beginnings(self, start: np.ndarray, end: np.ndarray, lengths: tuple[int, ...]):
+        """For each of the ascending ``lengths``, which ranges are longer, and the
+        hashes of that many of their first bytes, as :meth:`of` gives them."""
+        values, up = worker_state("byte values", _byte_values), _powers(lengths[-1])[0]
+        which, sums, done = np.arange(len(start)), np.zeros(len(start), np.uint64), 0
+        for n in lengths:
+            longer = end[which] - start[which] > n
+            which, sums = which[longer], sums[longer]
+            for j in range(done, n):
+                sums += values[self.data[start[which] + j]] * up[j]
+            done = n
+            yield which, mix(sums)
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes other than ``separators`` begins and ends."""
     split = np.zeros(256, bool)
     split[list(separators)] = True
     inside = np.zeros(len(data) + 1, bool)
@@ -112,13 +124,24 @@ def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, hasher_too: bool
     before[1:] = inside[:-1]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True  # a text's first byte starts a word even if the text before ends in one
-    start = np.flatnonzero(inside & (~before | first))
-    end = np.flatnonzero(before & (~inside | first))
+    return np.flatnonzero(inside & (~before | first)), np.flatnonzero(before & (~inside | first))
+
+
+def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, hasher_too: bool = False):
+    """The words of every text: runs of bytes other than ``separators``."""
+    data, offsets = text_bytes(texts)
+    start, end = _word_bounds(data, offsets, separators)
     hasher = Hasher(data)
     found = Words(np.searchsorted(offsets, start, "right") - 1, start, end, hasher.of(start, end))
     return (found, hasher) if hasher_too else found
 
 
+def words_per_text(texts: pa.Array, separators: bytes = WHITE_SPACE) -> np.ndarray:
+    """How many words each text has, without hashing them."""
+    data, offsets = text_bytes(texts)
+    return np.diff(np.searchsorted(_word_bounds(data, offsets, separators)[0], offsets))
+
+
 def shingle_sets(texts: pa.Array, k: int):
     """Yields each text's distinct shingles of ``k`` words as a sorted array of
     hashes.  A text of fewer words has its whole word sequence as one shingle; a
