@@ -206,6 +206,19 @@ def test_index_bulks_of_five(spark, scratch):
     assert sorted(r["id"] for r in back) == sorted(str(i) for i in range(12))
 
 
+def test_bulk_files_are_plain_files_and_replace_their_batch(spark, scratch):
+    # Made-up documents with odd characters, and names that a folder can't have.
+    rows = [(index, f"é{i}\u2028", f'{{"id":"{i} ü"}}') for index in ("fix", "a/b=c%", None) for i in range(7)]
+    docs = spark.createDataFrame(rows, "index_name string, id string, doc string").repartition(3)
+    for batch_id in (0, 0, 1):
+        sinks.write_index_bulk(docs, scratch, batch_id, bulk_size=5)
+    names = [name for _, _, names in os.walk(scratch) for name in names]
+    # Hadoop adds a checksum file to each, and starts a process for both.
+    assert not [name for name in names if name.endswith(".crc") and "part-" in name]
+    assert sorted(map(str, rows * 2)) == sorted(str(tuple(r)) for r in sinks.read_index_bulk(spark, scratch).collect())
+    assert sinks.count_index_bulk(spark, scratch).first()["records"] == 2 * len(rows)
+
+
 def test_raw_copy_names_continue_stored_ones(spark):
     copies = spark.createDataFrame(
         [("FIX", "T1", "c", T0), ("FIX", "T1", "b", T0), ("FIX", "T1", "a", T0 + datetime.timedelta(hours=1)),

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.operators import archive, index
+from tradewire.operators.bulk_files import read_bulks, write_bulks
 from tradewire.operators.normalize import fix_tags, fix_xml_of, parse_messages
 from tradewire.operators.republish import republish_value
 from tradewire.functions import stv as stvf
 from tradewire.schemas import DEAD_LETTER_COLUMNS, FIX_RECORD_COLUMNS, OUTCOME_COLUMNS, XML_TXT_RECORD_COLUMNS
-from tradewire.session import path_exists
+from tradewire.session import local_path, path_exists
 
 ARCHIVE_MAX_RECORDS = 20000
 ARCHIVE_MAX_RECORDS_FALLBACK = 2000
@@ -30,17 +31,19 @@ def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet",
     w.save(batch_folder(table, batch_id))
 
 
-def normalized_batch(parsed: DataFrame, with_xml: bool = True, keep: tuple = ()) -> DataFrame:
+def normalized_batch(parsed: DataFrame, xml_of: tuple = ("FIX", "XML_TXT"), keep: tuple = ()) -> DataFrame:
     """One row per input row with every output it feeds: the outcome columns and
     a ``fix``, ``xml_txt`` or ``dead`` struct (the other two null).  Computing
-    all of them in one projection parses each message once for every sink."""
+    all of them in one projection parses each message once for every sink.
+
+    ``xml_of`` names the streams whose XML form some sink reads; it is null in others."""
     is_txt = F.col("format") == "TXT"
     fix = F.struct(
         F.col("guid").alias("id"), *fix_tags(F.col("fix_text")),
-        (fix_xml_of(F.col("fix_text")) if with_xml else F.lit(None).cast("string")).alias("xml_message"),
+        (fix_xml_of(F.col("fix_text")) if "FIX" in xml_of else F.lit(None).cast("string")).alias("xml_message"),
         F.col("text").alias("raw_message"),
     )
-    txt_xml = stvf.stv_xml(F.col("stv_entries"), F.col("stv_arrays"), F.col("stv_members")) if with_xml else F.lit(None)
+    txt_xml = stvf.stv_xml(F.col("stv_entries"), F.col("stv_arrays"), F.col("stv_members")) if "XML_TXT" in xml_of else F.lit(None)
     xml_txt = F.struct(
         F.col("guid").alias("id"), F.col("guid").alias("tradeId"), F.col("filename").alias("sourceId"),
         F.when(is_txt, F.lit("RAW")).otherwise(F.lit("XML")).alias("contentType"),
@@ -107,7 +110,9 @@ def feed_sinks(messages: DataFrame, out_dir: str, batch_id: int = 0, normalize:
     if not normalize:
         messages.select(F.lit(1)).write.format("noop").mode("overwrite").save()
         return
-    norm = stored_batch(normalized_batch(parse_messages(messages)), out_dir, batch_id)
+    republished = "republish" in sinks or "republish_by_path" in sinks
+    xml_of = ("FIX", "XML_TXT") if republished else ("XML_TXT",) if archive_raw else ()
+    norm = stored_batch(normalized_batch(parse_messages(messages), xml_of), out_dir, batch_id)
     out = split_outputs(norm)
     write_batch(out["DEAD"], f"{out_dir}/DEAD", batch_id)
     if "republish" in sinks:
@@ -206,13 +211,18 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
 def write_index_bulk(docs: DataFrame, base: str, batch_id: int = 0, bulk_size: int = INDEX_BULK_SIZE) -> None:
     """Bulk-request files per index, each holding at most ``bulk_size`` documents.
     Every document is written once; the last partial bulk is written too."""
-    out = batch_folder(base, batch_id)
-    bulk_lines(docs).write.mode("overwrite").partitionBy("index_name").option("maxRecordsPerFile", bulk_size).text(out)
+    folder = local_path(docs.sparkSession, base)
+    if folder:
+        write_bulks(bulk_lines(docs), folder, batch_folder(folder, batch_id), bulk_size)
+    else:
+        out = batch_folder(base, batch_id)
+        bulk_lines(docs).write.mode("overwrite").partitionBy("index_name").option("maxRecordsPerFile", bulk_size).text(out)
 
 
 def read_index_bulk(spark: SparkSession, base: str) -> DataFrame:
     """The bulk files read back: one row per (action, document) pair."""
-    files = spark.read.text(base, wholetext=True)
+    folder = local_path(spark, base)
+    files = read_bulks(spark, folder) if folder else spark.read.text(base, wholetext=True)
     lines = F.split(F.regexp_replace(F.col("value"), "\n\\z", ""), "\n", -1)
     if "index_name" not in files.columns:  # nothing was indexed, so no folder names an index
         files = files.withColumn("index_name", F.lit(None).cast("string"))
