@@ -6,6 +6,7 @@ import pytest
 
 from tests import model
 from tests.sql_compare import difference, duck_tables
+from tradewire.functions import fix
 from tradewire.operators import compaction, sinks
 from tradewire.plans import archive_queries, fix_queries, recovery_queries
 from tradewire.plans.tables import parsed_envelopes
@@ -118,6 +119,13 @@ def test_backfill_adds_what_is_missing_once(spark, data_dir, scratch, folder):
     assert recovery_queries.missing_entries(parsed_envelopes(spark, tables), held.union(added)).count() == 0
 
 
+def test_backfill_parses_each_message_once(spark, data_dir, scratch, monkeypatch):
+    parses, fix_pieces = [], fix.fix_pieces
+    monkeypatch.setattr(fix, "fix_pieces", lambda text: parses.append(text) or fix_pieces(text))
+    recovery_queries.backfill_sinks(spark, f"{data_dir}/odd", output=scratch)
+    assert len(parses) == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sessions_are_republished_in_order(spark, data_dir, scratch, folder):
     first, unusable = {}, 0
