@@ -11,7 +11,7 @@ import sys
 import uuid
 import zlib
 from contextlib import suppress
-from glob import glob
+from glob import escape, glob
 from itertools import batched
 from urllib.parse import quote, unquote
 
@@ -74,7 +74,7 @@ def write_bulks(lines: DataFrame, base: str, out: str, bulk_size: int) -> None:
     rows = lines.select("index_name", lines["value"].cast("binary").alias("value"))
     folders = [r["folder"] for r in rows.mapInArrow(_write(staging, bulk_size), "folder string").collect()]
     nothing = spark.createDataFrame([], "index_name string, value string").write.mode("overwrite").partitionBy("index_name")
-    nothing.option("partitionOverwriteMode", "static").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(out)
+    nothing.option("partitionOverwriteMode", "static").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(f"file://{out}")
     if folders:
         spark.sparkContext.parallelize(folders, len(folders)).foreachPartition(_move(out))
         shutil.rmtree(staging)
@@ -98,7 +98,7 @@ def _read(batches):
 def read_bulks(spark: SparkSession, base: str) -> DataFrame:
     """``(index_name, value)``: the whole text of each bulk file of all batches in ``base``.
     The files of a folder are shared out by name, so no task has to know them all."""
-    folders, tasks = sorted(glob(f"{base}/batch_id=*/index_name=*")), 4 * spark.sparkContext.defaultParallelism
+    folders, tasks = sorted(glob(f"{escape(base)}/batch_id=*/index_name=*")), 4 * spark.sparkContext.defaultParallelism
     shares = max(1, tasks // max(1, len(folders)))
     parts = [(folder, share, shares) for folder in folders for share in range(shares)]
     rows = spark.createDataFrame(spark.sparkContext.parallelize(parts, max(1, min(tasks, len(parts)))), "folder string, share int, shares int")
