@@ -8,6 +8,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tradewire.llm import packing
 from tradewire.llm.packing import hilbert_key, pack_documents
 from tradewire.llm.token_counts import token_counts
 from tradewire.llm.token_files import decode, encode, read_token_files, write_token_files
@@ -90,3 +91,15 @@ def test_ids_match_the_library(name):
     tokenizer = ChunkedTokenizer(tokenizer_path(name))
     got = [np.frombuffer(ids, tokenizer.dtype).tolist() for ids in tokenizer.encode(texts)]
     assert got == [e.ids for e in Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)]
+
+
+def test_packing_holds_one_python_worker_per_task(spark, documents, monkeypatch):
+    plans, stage = {}, packing.stage
+
+    def noted(session, df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(session, df, name)
+
+    monkeypatch.setattr(packing, "stage", noted)
+    pack_documents(spark, documents)
+    assert plans["packing-ids"].count("MapInArrow") == 1

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.llm.staging import by_value, stage
-from tradewire.llm.token_files import binary_array, joined_ids, shard_starts, token_ids
+from tradewire.llm.token_files import binary_array, ids_of_texts, joined_ids, shard_starts
 from tradewire.llm.tokenizing import tokenizer_path
 from tradewire.llm.words import mix
 
@@ -60,11 +60,18 @@ def _curve_keys(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return hilbert_key(np.minimum((1 << BITS) - 1, (1 << BITS) / (1 + np.exp(-1.7 * projected))).astype(np.int64))
 
 
-def _with_keys(batches):
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
-            yield part.append_column("key", pa.array(_curve_keys(*joined_ids(part))))
+def _ids_with_keys(path: str, end_id: int):
+    """Token ids and their places on the curve in one pass: as two steps on Spark
+    they would keep two Python workers per core in memory, not one."""
+    ids = ids_of_texts(path, end_id)
+
+    def with_keys(batches):
+        for batch in ids(batches):
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                yield part.append_column("key", pa.array(_curve_keys(*joined_ids(part))))
+
+    return with_keys
 
 
 def _with_places(batches):
@@ -113,8 +120,9 @@ def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer: str = "
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.  A null or
     empty text is its end id alone; repeated rows are packed each.
     """
-    ids = token_ids(documents, tokenizer or tokenizer_path("byte_bpe_50k.json"), end_id)
-    ids = ids.mapInArrow(_with_keys, "doc_id long, ids binary, width int, key long").withColumn("row", F.monotonically_increasing_id())
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    with_keys = _ids_with_keys(tokenizer or tokenizer_path("byte_bpe_50k.json"), end_id)
+    ids = texts.mapInArrow(with_keys, "doc_id long, ids binary, width int, key long").withColumn("row", F.monotonically_increasing_id())
     ids = stage(spark, ids, "packing-ids")
     along = ids.repartitionByRange("key", "doc_id", "row").sortWithinPartitions("key", "doc_id", "row").select("doc_id", "ids", "width")
     placed = stage(spark, along.mapInArrow(_with_places, "doc_id long, ids binary, width int, shard int, before long, n_tokens long"), "packing-places")

@@ -60,7 +60,9 @@ def decode(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     return ranks
 
 
-def _ids(path: str, end_id: int):
+def ids_of_texts(path: str, end_id: int):
+    """What ``token_ids`` does with each batch of texts."""
+
     def ids(batches):
         tokenizer = chunked_tokenizer(path)
         end = np.array([end_id], tokenizer.dtype).tobytes()
@@ -79,7 +81,7 @@ def token_ids(documents: DataFrame, path: str, end_id: int) -> DataFrame:
     """``(doc_id, ids, width)``: each whole text's ids and ``end_id`` as
     little-endian numbers of ``width`` bytes; null counts as empty."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(_ids(path, end_id), "doc_id long, ids binary, width int")
+    return texts.mapInArrow(ids_of_texts(path, end_id), "doc_id long, ids binary, width int")
 
 
 def joined_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
